@@ -14,7 +14,7 @@ def _col(c: str | Column) -> Column:
 
 def parse_date(c: str | Column, fmt: str = "M/d/yyyy") -> Column:
     """Text to DATE; month and day may be zero-padded or not; anything else gives NULL."""
-    return F.try_to_date(_col(c), F.lit(fmt))
+    return F.try_to_date(_col(c), fmt)
 
 
 def week_start(c: str | Column, first_day: str = "sunday") -> Column:
