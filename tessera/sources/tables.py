@@ -15,3 +15,9 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Parquet keeps column pruning and predicate pushdown available to every plan built on top.
     """
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_source_path(data_dir: str, name: str) -> str:
+    """A path the file-stream source accepts for table ``name``: a glob matching its Parquet file,
+    which also picks up a folder of the same name."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
