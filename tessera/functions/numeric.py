@@ -34,6 +34,22 @@ def logistic(c: str | Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-_col(c)))
 
 
+def softmax_stage(df, score_cols: list[str], out_cols: list[str]):
+    """Softmax of the named score columns as new columns ``out_cols``, the maximum subtracted first.
+
+    Computed over successive projections (maximum, exponentials, shares), so each score is
+    evaluated once.
+    """
+    others = [c for c in df.columns if c not in score_cols]
+    m = df.select(*others, *score_cols, F.greatest(*[F.col(c) for c in score_cols]).alias("_sm_max"))
+    e = m.select(*others, *[F.exp(F.col(c) - F.col("_sm_max")).alias(f"_sm_e{i}") for i, c in enumerate(score_cols)])
+    total = F.col("_sm_e0")
+    for i in range(1, len(score_cols)):
+        total = total + F.col(f"_sm_e{i}")
+    t = e.select("*", total.alias("_sm_total"))
+    return t.select(*others, *[(F.col(f"_sm_e{i}") / F.col("_sm_total")).alias(o) for i, o in enumerate(out_cols)])
+
+
 def softmax(*scores: Column) -> list[Column]:
     """Softmax of the given score columns, the maximum subtracted first for stability."""
     m = F.greatest(*scores)

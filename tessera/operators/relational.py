@@ -73,3 +73,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     l = left.alias("_ns_left")
     cond = [F.col(f"_ns_left.{c}").eqNullSafe(F.col(f"_ns_{c}")) for c in cols]
     return l.join(renamed, cond, how).drop(*[f"_ns_{c}" for c in cols])
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into ``spark.sql.shuffle.partitions`` parts before a row
+    expansion (explode, broadcast join to candidates).
+
+    A small input may sit in one file split, and an expansion placed after it would run in a single
+    task. The explicit partition count keeps adaptive execution from merging the parts back, and a
+    later window or aggregate on the same keys reuses this partitioning without another shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)

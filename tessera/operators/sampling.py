@@ -35,12 +35,13 @@ def weighted_sample_keys(u: Column, weight: Column) -> Column:
     return -F.log(u) / weight
 
 
-def smallest_k(df: DataFrame, groups: Sequence[str], key: str, k: int, name: str) -> DataFrame:
+def smallest_k(df: DataFrame, groups: Sequence[str], key: str, k: int, name: str,
+               tiebreak: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the smallest ``key`` per group, numbered 1..k by ascending key.
 
-    The filter on the row number lets Spark apply a per-group limit before the window sort.
+    The filter on the row number lets Spark insert a partial per-group limit before the shuffle.
     """
-    w = Window.partitionBy(*groups).orderBy(F.col(key).asc())
+    w = Window.partitionBy(*groups).orderBy(F.col(key).asc(), *[F.col(c).asc() for c in tiebreak])
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
 
 

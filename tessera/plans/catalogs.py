@@ -15,6 +15,7 @@ from tessera.functions.text import normalize_text, strip_edges
 from tessera.operators.cleaning import coerce_numeric, fill_median, map_synonyms
 from tessera.operators.ids import assign_ids
 from tessera.sources.catalog_csv import catalog_lines, select_fields
+from tessera.sources.storage import materialize
 from tessera.sources.tables import scan_table
 
 WORKOUT_PREFIX = "catalogs/workout/"
@@ -82,26 +83,42 @@ def catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "catalog_files")
 
 
-def prepare_exercise_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole ingest job: mixed-dialect exercise catalog files to the numbered exercise dimension."""
-    return exercise_catalog(catalog_files(spark, data_dir))
+def exercise_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exercise dimension computed once and checkpointed to the shared folder.
 
+    Jobs that use the dimension several times (joins, scalar subqueries) read the checkpoint instead
+    of parsing the raw files again for every use.
+    """
+    return exercise_catalog(catalog_files(spark, data_dir)).checkpoint(eager=True)
 
-def prepare_food_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole ingest job: mixed-dialect food catalog files to the numbered food dimension."""
-    return food_catalog(catalog_files(spark, data_dir))
+
+def food_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The food dimension computed once and checkpointed to the shared folder."""
+    return food_catalog(catalog_files(spark, data_dir)).checkpoint(eager=True)
+
+
+def prepare_exercise_catalog(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Whole ingest job: mixed-dialect exercise catalog files to the numbered exercise dimension,
+    written as a new table and read back."""
+    return materialize(exercise_catalog(catalog_files(spark, data_dir)), "dim_exercises", path)
+
+
+def prepare_food_catalog(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Whole ingest job: mixed-dialect food catalog files to the numbered food dimension,
+    written as a new table and read back."""
+    return materialize(food_catalog(catalog_files(spark, data_dir)), "dim_foods", path)
 
 
 def fill_median_calories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable calories per 100 g for every food; unusable values take the catalog median (or 200)."""
-    foods = prepare_food_catalog(spark, data_dir)
+    foods = food_dimension(spark, data_dir)
     return fill_median(foods, "calories_per_100g", 200.0, "calories_filled", "filled").select(
         "food_id", "calories_filled", "filled")
 
 
 def catalog_muscle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw muscle labels with their normalised label, exercise count and mean rating."""
-    ex = prepare_exercise_catalog(spark, data_dir)
+    ex = exercise_dimension(spark, data_dir)
     return ex.groupBy("muscle_group").agg(
         F.min("muscle_group_norm").alias("muscle_group_norm"),
         F.count(F.lit(1)).alias("exercises"),

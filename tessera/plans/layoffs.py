@@ -87,6 +87,9 @@ WITH d AS (
 """
 
 
+CLEAN_LAYOFFS_RESULT_SQL = CLEAN_LAYOFFS_SQL + "SELECT * FROM clean"
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_layoffs(raw_layoffs(spark, data_dir))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import dispersion, measures_to_rows
 from tessera.operators.windows import moving_average, trailing_window
-from tessera.plans.catalogs import catalog_files, food_catalog
+from tessera.plans.catalogs import food_dimension
 from tessera.sources.tables import scan_table
 
 WINDOW_DAYS = (30, 60, 90, 180)
@@ -50,7 +50,7 @@ def meal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return food_catalog(catalog_files(spark, data_dir))
+    return food_dimension(spark, data_dir)
 
 
 def with_food_values(meals: DataFrame, food: DataFrame, cols: list[str]) -> DataFrame:

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import clip, logistic, seeded_uniform, softmax
+from tessera.functions.numeric import clip, logistic, seeded_uniform, softmax_stage
 from tessera.operators.aggregates import fixed_aggregate, value_shares
 from tessera.operators.balance import bounded_balance
-from tessera.operators.sampling import assign_category
+from tessera.operators.relational import spread_by
+from tessera.operators.sampling import assign_category, smallest_k, weighted_sample_keys
 from tessera.plans.calendar import fact_date_span
-from tessera.plans.catalogs import catalog_files, exercise_catalog, food_catalog
+from tessera.plans.catalogs import exercise_dimension, food_dimension
 from tessera.plans.nutrition import daily_nutrients, meal_rows, nutrition_targets
 from tessera.sources.tables import scan_table
 from tessera.operators.cleaning import fill_median
@@ -104,7 +105,7 @@ def rotation_days(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = span.select("first_date").scalar(), span.select("last_date").scalar()
     rot = _map(ROTATIONS)
     u = users(spark, data_dir).select("user_id", F.element_at(rot, F.col("preferred_split")).alias("_rot"))
-    u = u.filter(F.col("_rot").isNotNull())
+    u = spread_by(u.filter(F.col("_rot").isNotNull()), "user_id")
     days = u.select("user_id", "_rot", F.posexplode(F.sequence(first, last)).alias("_day_index", "date_id"))
     slot = F.element_at("_rot", (F.pmod(F.col("_day_index"), F.size("_rot")) + 1).cast("int"))
     return days.select("user_id", "date_id", slot.alias("session_type"))
@@ -163,15 +164,23 @@ WHERE p IS NOT NULL
 # ---------------------------------------------------------------- goal phases
 
 def phase_propensity_frame(u: DataFrame) -> DataFrame:
-    bmi = F.col("start_weight_kg") / F.pow(F.col("height_cm") / 100, 2)
-    t = clip(F.col("training_age_yrs") / 8, 0.0, 1.0)
-    c = logistic(0.45 * (F.col("start_bodyfat_pct") - 18) + 0.25 * (bmi - 27))
-    scores = [2.8 * c + 0.2 * (1 - t), 2 * c, 1.2 - 3.2 * F.abs(c - 0.5), 1.7 * (1 - c) * (0.5 + 0.5 * t),
-              2.4 * (1 - c) * t]
+    """Five goal-phase probabilities per user, NULL when an input is NULL.
+
+    Built in stages (inputs, ``c``, scores, softmax), each a projection of the previous one, so
+    every intermediate is computed once instead of being re-inlined into every probability.
+    """
     missing = (F.col("start_weight_kg").isNull() | F.col("height_cm").isNull() | F.col("training_age_yrs").isNull()
                | F.col("start_bodyfat_pct").isNull())
-    probs = softmax(*scores)
-    return u.select("user_id", *[F.when(~missing, p).alias(f"p_{name}") for name, p in zip(PHASES, probs)])
+    base = u.select("user_id", missing.alias("_missing"),
+                    (F.col("start_weight_kg") / F.pow(F.col("height_cm") / 100, 2)).alias("_bmi"),
+                    clip(F.col("training_age_yrs") / 8, 0.0, 1.0).alias("_t"), "start_bodyfat_pct")
+    with_c = base.select("user_id", "_missing", "_t",
+                         logistic(0.45 * (F.col("start_bodyfat_pct") - 18) + 0.25 * (F.col("_bmi") - 27)).alias("_c"))
+    c, t = F.col("_c"), F.col("_t")
+    scores = with_c.select("user_id", "_missing", *[x.alias(f"_s_{n}") for n, x in zip(PHASES, [
+        2.8 * c + 0.2 * (1 - t), 2 * c, 1.2 - 3.2 * F.abs(c - 0.5), 1.7 * (1 - c) * (0.5 + 0.5 * t), 2.4 * (1 - c) * t])])
+    probs = softmax_stage(scores, [f"_s_{n}" for n in PHASES], [f"p_{n}" for n in PHASES])
+    return probs.select("user_id", *[F.when(~F.col("_missing"), F.col(f"p_{n}")).alias(f"p_{n}") for n in PHASES])
 
 
 def phase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +232,7 @@ def sampling_weights_frame(ex: DataFrame) -> DataFrame:
 
 def exercise_sampling_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling weight of every catalog exercise from its rating, normalised to sum to one."""
-    return sampling_weights_frame(exercise_catalog(catalog_files(spark, data_dir)))
+    return sampling_weights_frame(exercise_dimension(spark, data_dir))
 
 
 def _types_by_muscle() -> dict[str, list[str]]:
@@ -255,31 +264,28 @@ def eligible_exercise_pool_frame(ex: DataFrame) -> DataFrame:
 
 def eligible_exercise_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exercises eligible for each of the nine session types."""
-    return eligible_exercise_pool_frame(exercise_catalog(catalog_files(spark, data_dir)))
+    return eligible_exercise_pool_frame(exercise_dimension(spark, data_dir))
 
 
 def weighted_exercise_sample(spark: SparkSession, data_dir: str, seed: int = 42, k: int = 5) -> DataFrame:
     """Seeded weighted choice of ``k`` distinct exercises per session from its type's pool.
 
     Each candidate's key is ``-ln(u) / weight``; the ``k`` smallest keys win (Efraimidis-Spirakis).
-    The pool of each session type is one row holding its candidates (nine rows in all, each bounded
-    by the catalog), broadcast to the sessions; keys are computed and sorted inside each session row,
-    so the candidate pairs are never shuffled.
+    The pool (at most nine session types times the catalog) is broadcast to the sessions. The
+    top-``k`` filter on the row number lets Spark keep only ``k`` candidates per session before the
+    shuffle by session, so the shuffle carries ``k`` rows per session, not the whole pool.
     """
-    ex = exercise_catalog(catalog_files(spark, data_dir))
+    ex = exercise_dimension(spark, data_dir)
     weights = sampling_weights_frame(ex)
-    pool = eligible_exercise_pool_frame(ex).join(weights.select("exercise_id", "weight"), "exercise_id")
-    pools = pool.groupBy("session_type").agg(F.collect_list(F.struct("exercise_id", "weight")).alias("_cands"))
-    sessions = scan_table(spark, data_dir, "fact_workout_sessions").select("session_id", "session_type")
-    s = sessions.join(F.broadcast(pools), "session_type", "inner")
-
-    def keyed(c):
-        u = seeded_uniform(seed, F.col("session_id"), c["exercise_id"])
-        return F.struct((-F.log(u) / c["weight"]).alias("key"), c["exercise_id"].alias("exercise_id"))
-
-    picks = s.select("session_id", F.slice(F.array_sort(F.transform("_cands", keyed)), 1, k).alias("_picks"))
-    return picks.select("session_id", F.posexplode("_picks").alias("_pos", "_p")).select(
-        "session_id", F.col("_p.exercise_id").alias("exercise_id"), (F.col("_pos") + 1).cast("int").alias("pick"))
+    pool = eligible_exercise_pool_frame(ex).join(weights.select("exercise_id", "weight"), "exercise_id").select(
+        "session_type", "exercise_id", "weight")
+    sessions = spread_by(scan_table(spark, data_dir, "fact_workout_sessions").select("session_id", "session_type"),
+                         "session_id")
+    cands = sessions.join(F.broadcast(pool), "session_type", "inner")
+    keyed = cands.withColumn("_key", weighted_sample_keys(seeded_uniform(seed, F.col("session_id"),
+                                                                         F.col("exercise_id")), F.col("weight")))
+    picked = smallest_k(keyed, ["session_id"], "_key", k, "pick", tiebreak=["exercise_id"])
+    return picked.select("session_id", "exercise_id", F.col("pick").cast("int"))
 
 
 # ---------------------------------------------------------------- food pools and budgets
@@ -290,7 +296,7 @@ def eligible_food_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     The distinct preferences (a small categorical domain) are one scalar array; each food row keeps
     the preferences whose rule it meets, so no join pairs foods with preferences.
     """
-    foods = food_catalog(catalog_files(spark, data_dir)).select("food_id", "category")
+    foods = food_dimension(spark, data_dir).select("food_id", "category")
     prefs = users(spark, data_dir).select(F.lower(F.trim("diet_preference")).alias("p")).filter(F.col("p").isNotNull())
     pref_arr = prefs.select(F.coalesce(F.array_sort(F.collect_set("p")), F.array().cast("array<string>"))).scalar()
     cat = F.col("category")
@@ -320,7 +326,7 @@ def allocate_meal_budget(spark: SparkSession, data_dir: str, seed: int = 42) ->
     meals = meal_rows(spark, data_dir).select("meal_log_id", "user_id", "meal_date", "food_id")
     meals = meals.withColumn("_v", seeded_uniform(seed, F.col("meal_log_id")))
     meals = fixed_aggregate(meals, ["user_id", "meal_date"], [F.sum("_v").alias("_v_day")])
-    foods = food_catalog(catalog_files(spark, data_dir))
+    foods = food_dimension(spark, data_dir)
     filled = fill_median(foods, "calories_per_100g", 200.0, "calories_filled").select("food_id", "calories_filled")
     targets = nutrition_targets(spark, data_dir).select("user_id", "calorie_target")
     m = meals.join(filled, "food_id", "left").join(targets, "user_id", "left")

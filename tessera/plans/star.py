@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_parts
 from tessera.plans.calendar import build_date_dimension
-from tessera.plans.catalogs import catalog_files, exercise_catalog, food_catalog
+from tessera.plans.catalogs import exercise_dimension, food_dimension
 from tessera.sources.storage import materialize, new_snapshot_path
 from tessera.sources.tables import scan_table
 
@@ -60,7 +60,7 @@ def training_star_frame(sessions: DataFrame, sets: DataFrame, exercises: DataFra
 def meal_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nutrition extract as a lazy plan."""
     return meal_star_frame(scan_table(spark, data_dir, "fact_meal_logs"), scan_table(spark, data_dir, "dim_users"),
-                           food_catalog(catalog_files(spark, data_dir)))
+                           food_dimension(spark, data_dir))
 
 
 def progress_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def training_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training extract as a lazy plan."""
     return training_star_frame(
         scan_table(spark, data_dir, "fact_workout_sessions"), scan_table(spark, data_dir, "fact_workout_sets"),
-        exercise_catalog(catalog_files(spark, data_dir)), scan_table(spark, data_dir, "dim_users"),
+        exercise_dimension(spark, data_dir), scan_table(spark, data_dir, "dim_users"),
         scan_table(spark, data_dir, "fact_exercise_feedback"))
 
 
@@ -100,14 +100,22 @@ FROM fact_body_metrics m JOIN dim_users u ON m.user_id = u.user_id
 
 # Extract statistics ---------------------------------------------------------------------------
 
-def distinct_estimates(extract: DataFrame, name: str, rsd: float = 0.01) -> DataFrame:
+# DataSketches HLL size: 2^14 buckets, about 0.8% relative standard error.
+HLL_LG_K = 14
+
+
+def distinct_estimates(extract: DataFrame, name: str, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct non-NULL counts of every column of ``extract`` in one pass.
 
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) merge map-side, so one scan with a
-    single-row result covers every column at any table size.
+    One HLL sketch per column (DataSketches, ``2^lg_k`` buckets); sketches merge map-side, so one
+    scan with a single-row result covers every column at any table size. Columns of types the
+    sketch does not take are hashed as their text form, which is one-to-one for them.
     """
-    aggs = [F.approx_count_distinct(F.col(c), rsd).cast("double").alias(c) for c in extract.columns]
-    row = extract.agg(*aggs)
+    def sketch(c: str, t: str):
+        x = F.col(c) if t in ("bigint", "int", "string", "binary") else F.col(c).cast("string")
+        return F.hll_sketch_estimate(F.hll_sketch_agg(x, lg_k)).cast("double").alias(c)
+
+    row = extract.agg(*[sketch(c, t) for c, t in extract.dtypes])
     return row.unpivot([], list(extract.columns), "column_name", "distinct_estimate").select(
         F.lit(name).alias("extract"), "column_name", "distinct_estimate")
 
@@ -136,12 +144,11 @@ def export_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
     Row counts are read back from the written folders, so they report what was stored.
     """
     out_dir = out_dir or new_snapshot_path(spark, "star_schema")
-    files = catalog_files(spark, data_dir)
     tables = {
         "dim_users": scan_table(spark, data_dir, "dim_users"),
         "dim_dates": build_date_dimension(spark, data_dir),
-        "dim_exercises": exercise_catalog(files).drop("muscle_group_norm"),
-        "dim_foods": food_catalog(files),
+        "dim_exercises": exercise_dimension(spark, data_dir).drop("muscle_group_norm"),
+        "dim_foods": food_dimension(spark, data_dir),
     }
     for t in FACT_TABLES:
         tables[t] = scan_table(spark, data_dir, t)
