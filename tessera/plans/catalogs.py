@@ -84,17 +84,17 @@ def catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exercise_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exercise dimension computed once and checkpointed to the shared folder.
+    """The exercise dimension computed once and stored as a snapshot in the shared folder.
 
-    Jobs that use the dimension several times (joins, scalar subqueries) read the checkpoint instead
-    of parsing the raw files again for every use.
+    Jobs that use the dimension several times (joins, scalar subqueries) read the snapshot instead
+    of parsing the raw files again for every use; writing and reading back computes it once.
     """
-    return exercise_catalog(catalog_files(spark, data_dir)).checkpoint(eager=True)
+    return materialize(exercise_catalog(catalog_files(spark, data_dir)), "dim_exercises")
 
 
 def food_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The food dimension computed once and checkpointed to the shared folder."""
-    return food_catalog(catalog_files(spark, data_dir)).checkpoint(eager=True)
+    """The food dimension computed once and stored as a snapshot in the shared folder."""
+    return materialize(food_catalog(catalog_files(spark, data_dir)), "dim_foods")
 
 
 def prepare_exercise_catalog(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
