@@ -275,3 +275,50 @@ SELECT max(total_laid_off) AS max_total_laid_off,
        max(CASE WHEN isfinite(TRY_CAST(trim(percentage_laid_off) AS DOUBLE)) THEN TRY_CAST(trim(percentage_laid_off) AS DOUBLE) END) AS max_percentage,
        min(date) AS first_date, max(date) AS last_date FROM clean
 """
+
+
+# ---------------------------------------------------------------- further reports
+
+def layoffs_totals_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People laid off per funding stage over all time, largest first; NULL stage is its own row."""
+    return totals_by(_clean(spark, data_dir), "stage")
+
+
+LAYOFFS_TOTALS_BY_STAGE_SQL = _totals_sql("stage")
+
+
+def layoffs_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People laid off and events per calendar year of the clean table; undated events form the NULL year."""
+    return _clean(spark, data_dir).groupBy(F.year("date").alias("year")).agg(
+        F.sum("total_laid_off").cast("long").alias("total_laid_off"), F.count(F.lit(1)).alias("events")
+    ).orderBy(F.col("year").asc_nulls_last())
+
+
+LAYOFFS_YEARLY_TOTALS_SQL = CLEAN_LAYOFFS_SQL + """
+SELECT year(date)::INT AS year, sum(total_laid_off)::BIGINT AS total_laid_off, count(*) AS events FROM clean GROUP BY 1
+"""
+
+
+def layoffs_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows at each stage of the cleaning job, to audit what every step changed.
+
+    One row per step: ``raw`` rows, rows after removing ``repeats``, rows whose text date did not
+    parse (``unparsed_dates``), industries blank or NULL before imputation (``missing_industry``),
+    industries still NULL after it (``unimputed_industry``), and the ``clean`` rows left after
+    dropping events without any measure.
+    """
+    raw = raw_layoffs(spark, data_dir)
+    staged = standardise(remove_duplicates(raw, COLUMNS)).withColumn("industry", blank_to_null("industry"))
+    imputed = impute_from_peers(staged, ["company"], "industry", text_insensitive=True)
+    stages = [
+        (raw, {"raw": F.count(F.lit(1))}),
+        (staged, {"repeats": F.count(F.lit(1)), "unparsed_dates": F.count_if(F.col("date").isNull()),
+                  "missing_industry": F.count_if(F.col("industry").isNull())}),
+        (imputed, {"unimputed_industry": F.count_if(F.col("industry").isNull()),
+                   "clean": F.count_if(F.col("total_laid_off").isNotNull() | F.col("percentage_laid_off").isNotNull())}),
+    ]
+    out = None
+    for df, aggs in stages:
+        row = df.agg(*[v.cast("long").alias(k) for k, v in aggs.items()]).unpivot([], list(aggs), "step", "rows")
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -235,6 +235,21 @@ def target_scorecard(spark: SparkSession, data_dir: str, days: int = 30,
     return card.withColumn("calorie_status", cal)
 
 
+def meal_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw meal labels with their trimmed, case-folded form and row counts (re-sent copies once),
+    to spot padded, mis-cased or unexpected labels before reports group by meal."""
+    m = meal_rows(spark, data_dir)
+    return m.groupBy("meal_name").agg(F.count(F.lit(1)).alias("rows")).select(
+        "meal_name", F.initcap(F.lower(F.trim("meal_name"))).alias("meal_label"), "rows")
+
+
+MEAL_NAME_AUDIT_SQL = """
+SELECT meal_name, upper(substr(lower(trim(meal_name)), 1, 1)) || substr(lower(trim(meal_name)), 2) AS meal_label,
+       count(*) AS rows
+FROM (SELECT DISTINCT * FROM fact_meal_logs) GROUP BY meal_name
+"""
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB over the fact tables plus a ``dim_foods`` view holding the food dimension.
 
