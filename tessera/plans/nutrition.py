@@ -45,8 +45,15 @@ def check_days(days: int) -> int:
 
 
 def meal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Meal log rows with re-sent copies (same ``meal_log_id``) counted once."""
-    return scan_table(spark, data_dir, "fact_meal_logs").dropDuplicates(["meal_log_id"])
+    """Meal log rows with re-sent copies (same ``meal_log_id``) counted once.
+
+    Copies share their user and day, so the rows are hash-partitioned once on ``(user_id,
+    meal_date)`` and copies are removed within that partitioning; the daily aggregates that follow
+    group on the same keys and reuse it, so the largest table is shuffled once, not twice. The
+    partitioning spreads one busy account over its days.
+    """
+    meals = scan_table(spark, data_dir, "fact_meal_logs")
+    return meals.repartition("user_id", "meal_date").dropDuplicates(["user_id", "meal_date", "meal_log_id"])
 
 
 def foods(spark: SparkSession, data_dir: str) -> DataFrame:
