@@ -104,14 +104,17 @@ def ranks_by_value(
     keys: Sequence[str],
     value: str,
     descending: bool = True,
-    tiebreak: Sequence[str] = (),
+    tiebreak: str | None = None,
     names: tuple[str, str, str] = ("row_num", "rank", "dense_rank"),
+    bucket_width: int = 65536,
 ) -> DataFrame:
     """``ROW_NUMBER``, ``RANK`` and ``DENSE_RANK`` of ``value`` within ``keys``; NULL values rank last.
 
     Rank and dense rank come from counts per distinct value, accumulated over the small table of
-    distinct values, so no task sorts a whole group. The row number adds the position among rows
-    tied on the value (ordered by ``tiebreak``).
+    distinct values, so no task sorts a whole group. The row number adds the row's position among
+    rows tied on the value, ordered by the integer column ``tiebreak``: a bucketed running count of
+    tied rows with a smaller ``tiebreak`` plus the row's number among rows sharing its ``tiebreak``.
+    A large tie group (many equal salaries) is therefore never sorted in one task either.
     """
     per_value = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rk_n"))
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
@@ -121,8 +124,15 @@ def ranks_by_value(
         (F.coalesce(F.sum("_rk_n").over(before), F.lit(0)) + 1).cast("int").alias(names[1]),
         (F.coalesce(F.count(F.lit(1)).over(before), F.lit(0)) + 1).cast("int").alias(names[2]),
     )
-    tie_order = [F.col(c) for c in tiebreak] or [F.lit(1)]
-    within_ties = Window.partitionBy(*keys, value).orderBy(*tie_order)
-    numbered = df.withColumn("_rk_pos", F.row_number().over(within_ties))
-    joined = join_null_safe(numbered, ranked_values, [*keys, value], "left")
+    tie_keys = [*keys, value]
+    if tiebreak is None:
+        numbered = df.withColumn("_rk_pos", F.row_number().over(Window.partitionBy(*tie_keys).orderBy(F.lit(1))))
+    else:
+        counted = bucketed_running_total(df.withColumn("_rk_one", F.lit(1)), tie_keys, tiebreak, "_rk_one",
+                                         "_rk_upto", bucket_width)
+        same = Window.partitionBy(*tie_keys, tiebreak)
+        numbered = counted.withColumn(
+            "_rk_pos", F.col("_rk_upto") - F.count(F.lit(1)).over(same)
+            + F.row_number().over(same.orderBy(F.lit(1)))).drop("_rk_one", "_rk_upto")
+    joined = join_null_safe(numbered, ranked_values, tie_keys, "left")
     return joined.withColumn(names[0], (F.col(names[1]) + F.col("_rk_pos") - 1).cast("int")).drop("_rk_pos")

@@ -345,7 +345,7 @@ def salary_rank_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row number, rank and dense rank of salaries within each gender, highest first, NULLs last."""
     p = _gender_groups(_pairs(spark, data_dir)).select(
         "employee_id", "first_name", "last_name", "gender", "salary", "_gender_key")
-    r = ranks_by_value(p, ["_gender_key"], "salary", True, ["employee_id"],
+    r = ranks_by_value(p, ["_gender_key"], "salary", True, "employee_id",
                        ("row_num", "salary_rank", "salary_dense_rank"))
     return r.select("employee_id", "first_name", "last_name", "gender", "salary",
                     "row_num", "salary_rank", "salary_dense_rank")

@@ -88,7 +88,8 @@ def test_bucketed_running_total_matches_window(spark):
 def test_ranks_from_value_counts_match_window(spark):
     rows = [(g, i, [3, 1, 3, None, 2, 2, 2][i % 7]) for g in ("a", None) for i in range(40)]
     df = spark.createDataFrame(rows, "g string, i long, s int")
-    got = {(r.g, r.i, r.row_num, r.rank, r.dense_rank) for r in ranks_by_value(df, ["g"], "s", True, ["i"]).collect()}
+    got = {(r.g, r.i, r.row_num, r.rank, r.dense_rank)
+           for r in ranks_by_value(df, ["g"], "s", True, "i", bucket_width=8).collect()}
     want = {(r.g, r.i, r.rn, r.rk, r.dr) for r in df.selectExpr(
         "g", "i", "row_number() over (partition by g order by s desc nulls last, i) rn",
         "rank() over (partition by g order by s desc nulls last) rk",
@@ -96,6 +97,14 @@ def test_ranks_from_value_counts_match_window(spark):
     assert got == want
 
 
+def test_row_numbers_are_distinct_when_the_tiebreak_repeats(spark):
+    # two lines of one employee with the same salary still get different row numbers
+    df = spark.createDataFrame([("m", 1, 50), ("m", 1, 50), ("m", 2, 50), ("m", 3, 60), (None, 4, None)],
+                               "g string, i long, s int")
+    out = sorted((r.g or "", r.row_num, r.rank) for r in ranks_by_value(df, ["g"], "s", True, "i").collect())
+    assert out == [("", 1, 1), ("m", 1, 1), ("m", 2, 2), ("m", 3, 2), ("m", 4, 2)]
+
+
 def test_trailing_window_is_per_entity_and_inclusive(spark):
     d = dt.date(2025, 3, 31)
     rows = [(1, d), (1, d - dt.timedelta(30)), (1, d - dt.timedelta(31)), (2, d - dt.timedelta(10)),
