@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numeric import clip, logistic, seeded_uniform, softmax_stage
 from tessera.operators.aggregates import fixed_aggregate, value_shares
 from tessera.operators.balance import bounded_balance
-from tessera.operators.relational import spread_by
+from tessera.operators.relational import broadcast_if_small, spread_by
 from tessera.operators.sampling import assign_category, smallest_k, weighted_sample_keys
 from tessera.plans.calendar import fact_date_span
 from tessera.plans.catalogs import exercise_dimension, food_dimension
@@ -281,7 +281,9 @@ def weighted_exercise_sample(spark: SparkSession, data_dir: str, seed: int = 42,
         "session_type", "exercise_id", "weight")
     sessions = spread_by(scan_table(spark, data_dir, "fact_workout_sessions").select("session_id", "session_type"),
                          "session_id")
-    cands = sessions.join(F.broadcast(pool), "session_type", "inner")
+    # Nine session types join the sessions: a shuffle join would send every session of one type to
+    # one task, so the pool is broadcast when its checked size allows, else left to AQE's skew split.
+    cands = sessions.join(broadcast_if_small(pool), "session_type", "inner")
     keyed = cands.withColumn("_key", weighted_sample_keys(seeded_uniform(seed, F.col("session_id"),
                                                                          F.col("exercise_id")), F.col("weight")))
     picked = smallest_k(keyed, ["session_id"], "_key", k, "pick", tiebreak=["exercise_id"])
