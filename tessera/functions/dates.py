@@ -39,7 +39,7 @@ def date_parts(c: str | Column) -> dict[str, Column]:
 
 
 def shift_days(c: str | Column, n: int | Column) -> Column:
-    """``DATEADD('day', n, c)``."""
+    """``c`` shifted by ``n`` days."""
     return F.date_add(_col(c), n if isinstance(n, Column) else F.lit(n))
 
 

@@ -31,7 +31,7 @@ def text_equals(c: str | Column, value: str) -> Column:
 
 
 def byte_length(c: str | Column) -> Column:
-    """Length in UTF-8 bytes (``LENGTH`` of MySQL), not characters."""
+    """Length in UTF-8 bytes (``OCTET_LENGTH``), not characters."""
     return F.octet_length(_col(c))
 
 
