@@ -17,8 +17,11 @@ from tessera.functions.numeric import clip
 
 
 def bounded_balance(df: DataFrame, keys: Sequence[str], order: str, start: str, delta: str,
-                    lo: float | None, hi: float | None, name: str) -> DataFrame:
-    """``w_i = clamp(w_(i-1) + delta_i, lo, hi)`` from ``w_0 = start``, one output row per input row.
+                    lo: float | None, hi: float | None, name: str,
+                    step_bounds: tuple[float | None, float | None] = (None, None),
+                    output_bounds: tuple[float | None, float | None] = (None, None)) -> DataFrame:
+    """``w_i = clamp(w_(i-1) + clamp(delta_i, step_bounds), lo, hi)`` from ``w_0 = start``, one output
+    row per input row, the emitted value clamped to ``output_bounds`` (the state itself is not).
 
     A NULL ``delta`` adds 0. A NULL ``start`` gives NULL throughout. ``start`` must be constant
     within an entity.
@@ -34,8 +37,8 @@ def bounded_balance(df: DataFrame, keys: Sequence[str], order: str, start: str,
                     F.array().cast("array<double>").alias("out"))
 
     def step(acc, s):
-        nxt = clamp(acc["w"] + F.coalesce(s["d"], F.lit(0.0)))
-        return F.struct(nxt.alias("w"), F.array_append(acc["out"], nxt).alias("out"))
+        nxt = clamp(acc["w"] + clip(F.coalesce(s["d"], F.lit(0.0)), *step_bounds))
+        return F.struct(nxt.alias("w"), F.array_append(acc["out"], clip(nxt, *output_bounds)).alias("out"))
 
     folded = steps.withColumn("_folded", F.aggregate("_steps", init, step)["out"])
     zipped = folded.select(*keys, F.arrays_zip(F.col("_steps").getField("o").alias("o"),

@@ -137,3 +137,30 @@ def fill_median(df: DataFrame, col: str, default: float = 200.0, name: str | Non
     if flag:
         out = out.withColumn(flag, ~usable)
     return out
+
+
+def number_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "row_num",
+                      text_insensitive: bool = True) -> DataFrame:
+    """Number the rows within each group of equal ``keys`` (NULL equal to NULL), 1, 2, ... by ``order``.
+
+    Groups are usually tiny (a row and its repeats); a window over the equality keys suffices.
+    """
+    from pyspark.sql import Window
+
+    types = dict(df.dtypes)
+    part = [ci_ai(k) if text_insensitive and types[k] == "string" else F.col(k) for k in keys]
+    ordering = [F.col(o) if isinstance(o, str) else o for o in order] or [F.lit(1)]
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*part).orderBy(*ordering)))
+
+
+def find_duplicates(df: DataFrame, keys: Sequence[str] | None = None, order: Sequence[str | Column] = (),
+                    text_insensitive: bool = True) -> DataFrame:
+    """The second and later copies of each group of equal rows, with their copy number."""
+    keys = list(keys or df.columns)
+    return number_duplicates(df, keys, list(order) or keys, "row_num", text_insensitive).filter(F.col("row_num") > 1)
+
+
+def rename_aliases(df: DataFrame, aliases: dict[str, str]) -> DataFrame:
+    """Rename header variants to one name; aliases whose column is absent are ignored."""
+    present = {old: new for old, new in aliases.items() if old in df.columns}
+    return df.withColumnsRenamed(present) if present else df

@@ -141,3 +141,22 @@ def test_table_operations(spark, tmp_path):
     t.write.csv(path, header=True, sep=";")
     back = T.read_csv(spark, path, schema, sep=";")
     assert sorted(back.collect()) == sorted(t.collect())
+
+
+def test_duplicate_numbering_and_aliases(spark):
+    from tessera.operators.cleaning import find_duplicates, rename_aliases
+    df = spark.createDataFrame([("Acme", None, 1), ("ACME", None, 1), ("acme", None, 1), ("Zed", "x", 2)],
+                               "c string, l string, n int")
+    later = find_duplicates(df, ["c", "l", "n"], ["c"]).collect()
+    assert sorted(r.row_num for r in later) == [2, 3] and {r.c for r in later} == {"Acme", "acme"}
+    renamed = rename_aliases(df, {"c": "company", "missing": "x"})
+    assert renamed.columns == ["company", "l", "n"]
+
+
+def test_balance_step_and_output_clamps(spark):
+    from tessera.operators.balance import bounded_balance
+    df = spark.createDataFrame([(1, i, 50.0, d) for i, d in enumerate([2.0, 2.0, -0.5, 10.0], start=1)],
+                               "k int, o int, s double, d double")
+    out = [r.w for r in bounded_balance(df, ["k"], "o", "s", "d", None, None, "w", step_bounds=(-0.7, 0.7),
+                                        output_bounds=(None, 51.5)).orderBy("o").collect()]
+    assert out == pytest.approx([50.7, 51.4, 50.9, 51.5])
