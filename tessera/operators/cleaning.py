@@ -62,13 +62,15 @@ def strip_punctuation(c: str, starts_with: str, char: str = ".") -> Column:
     return F.when(F.col(c).ilike(f"{starts_with}%"), fixed).otherwise(F.col(c))
 
 
-def impute_from_peers(df: DataFrame, keys: Sequence[str], col: str, text_insensitive: bool = True) -> DataFrame:
+def impute_from_peers(df: DataFrame, keys: Sequence[str], col: str, text_insensitive: bool = True,
+                      collation: str = "UNICODE_CI_AI") -> DataFrame:
     """Fill NULL ``col`` from the smallest non-NULL value among rows with the same ``keys``.
 
+    Keys compare under ``collation`` when ``text_insensitive`` (``UTF8_LCASE`` ignores case only).
     Peers are found by a grouped ``min`` joined back on the keys, not by pairing every row with every
     peer. Rows with a NULL key have no peers.
     """
-    kcols = [ci_ai(k) if text_insensitive else F.col(k) for k in keys]
+    kcols = [F.collate(F.col(k), collation) if text_insensitive else F.col(k) for k in keys]
     knames = [f"_peer_{k}" for k in keys]
     donors = (
         df.filter(F.col(col).isNotNull())

@@ -47,10 +47,14 @@ def standardise(df: DataFrame) -> DataFrame:
 
 
 def clean_layoffs(raw: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Raw layoff events to the clean table (lazy). ``dedupe=False`` keeps every repeat."""
+    """Raw layoff events to the clean table (lazy). ``dedupe=False`` keeps every repeat.
+
+    Repeats compare text without case or accents; the industry donor is the smallest industry among
+    rows of the same company compared without case.
+    """
     staged = remove_duplicates(raw, COLUMNS, text_insensitive=True) if dedupe else raw
     std = standardise(staged).withColumn("industry", blank_to_null("industry"))
-    imputed = impute_from_peers(std, ["company"], "industry", text_insensitive=True)
+    imputed = impute_from_peers(std, ["company"], "industry", text_insensitive=True, collation="UTF8_LCASE")
     return drop_all_null(imputed, ["total_laid_off", "percentage_laid_off"]).select(*COLUMNS)
 
 
@@ -77,11 +81,11 @@ WITH d AS (
          r.funds_raised_millions AS funds_raised_millions
   FROM d
 ), donors AS (
-  SELECT lower(strip_accents(company)) AS k, min(industry) AS donor FROM s WHERE industry IS NOT NULL GROUP BY 1
+  SELECT lower(company) AS k, min(industry) AS donor FROM s WHERE industry IS NOT NULL GROUP BY 1
 ), clean AS (
   SELECT s.company, s.location, coalesce(s.industry, donors.donor) AS industry, s.total_laid_off, s.percentage_laid_off,
          s.date, s.stage, s.country, s.funds_raised_millions
-  FROM s LEFT JOIN donors ON lower(strip_accents(s.company)) = donors.k
+  FROM s LEFT JOIN donors ON lower(s.company) = donors.k
   WHERE NOT (s.total_laid_off IS NULL AND s.percentage_laid_off IS NULL)
 )
 """
@@ -309,7 +313,7 @@ def layoffs_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = raw_layoffs(spark, data_dir)
     staged = standardise(remove_duplicates(raw, COLUMNS)).withColumn("industry", blank_to_null("industry"))
-    imputed = impute_from_peers(staged, ["company"], "industry", text_insensitive=True)
+    imputed = impute_from_peers(staged, ["company"], "industry", text_insensitive=True, collation="UTF8_LCASE")
     stages = [
         (raw, {"raw": F.count(F.lit(1))}),
         (staged, {"repeats": F.count(F.lit(1)), "unparsed_dates": F.count_if(F.col("date").isNull()),
