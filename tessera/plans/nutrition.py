@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.aggregates import dispersion, measures_to_rows
+from tessera.operators.aggregates import measures_to_rows
 from tessera.operators.windows import moving_average, trailing_window
 from tessera.plans.catalogs import food_dimension
 from tessera.sources.tables import scan_table

@@ -83,7 +83,6 @@ def test_food_catalog_matches_brute_force(spark, request, which):
 
 
 def test_synonyms_follow_list_order(spark):
-    from pyspark.sql import functions as F
     from tessera.operators.cleaning import map_synonyms
     labels = ["Quadriceps", "Lower Back", " Hamstrings ", "Abdominals", "TRICEPS", None]
     df = spark.createDataFrame([(x,) for x in labels], "m string")
