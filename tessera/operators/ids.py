@@ -16,6 +16,8 @@ def assign_ids(df: DataFrame, bucket: str, order: Sequence[str | Column], name:
     pass through a global window, so no single task sees the whole table. Bucket bounds come from
     the data itself, so the numbering is deterministic when the plan is evaluated more than once.
     """
+    # One partitioning by bucket serves both the per-bucket counts and the numbering inside buckets.
+    df = df.repartition(bucket)
     counts = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     offsets = counts.select(
         bucket,
