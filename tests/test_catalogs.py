@@ -108,3 +108,14 @@ def test_ids_do_not_depend_on_partitioning(spark, sf001):
     files = spark.read.parquet(f"{sf001}/catalog_files.parquet").repartition(5)
     b = sorted(C.exercise_catalog(files).collect())
     assert a == b
+
+
+def test_read_csv_mixed_folder(spark, tmp_path):
+    from tessera.sources.catalog_csv import read_csv_mixed, select_fields
+    # Made-up catalog files in three dialects and three encodings.
+    (tmp_path / "a.csv").write_bytes("﻿name,Vitamin_D_µg\nOat, 1.5\n".encode("utf-8"))
+    (tmp_path / "b.csv").write_bytes('"name";"Vitamin_D_µg"\r\n"Crème; brûlée";"2"\r\n"Trace";"trace"\r\n'.encode("cp1252"))
+    (tmp_path / "c.tsv").write_bytes("name\tvitamin_d_ug\nÉclair\t3\n".encode("latin-1"))
+    lines = read_csv_mixed(spark, str(tmp_path))
+    rows = sorted((r.name, r.d) for r in select_fields(lines, [("name", "name"), ("vitamin_d_ug", "d")]).collect())
+    assert rows == [("Crème; brûlée", "2"), ("Oat", " 1.5"), ("Trace", "trace"), ("Éclair", "3")]
