@@ -326,3 +326,29 @@ def layoffs_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         row = df.agg(*[v.cast("long").alias(k) for k, v in aggs.items()]).unpivot([], list(aggs), "step", "rows")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def layoffs_industry_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People laid off per industry and calendar year, with each industry's share of its year.
+
+    Industries group without case or accents (spelled as their smallest member); undated events
+    are left out. The year totals come from the per-(industry, year) aggregate, so the share needs
+    no pass over the events beyond the grouped sum.
+    """
+    clean = _clean(spark, data_dir).filter(F.col("date").isNotNull())
+    per = clean.groupBy(ci_ai("industry").alias("_k"), F.year("date").alias("year")).agg(
+        F.min("industry").alias("industry"), F.sum("total_laid_off").cast("long").alias("total_laid_off"))
+    years = per.groupBy("year").agg(F.sum("total_laid_off").alias("_year_total"))
+    return per.join(years, "year", "inner").select(
+        "industry", "year", "total_laid_off",
+        F.try_divide(F.col("total_laid_off").cast("double"),
+                     F.when(F.col("_year_total") != 0, F.col("_year_total")).cast("double")).alias("share_of_year"))
+
+
+LAYOFFS_INDUSTRY_TREND_SQL = CLEAN_LAYOFFS_SQL + """
+, per AS (SELECT min(industry) AS industry, year(date)::INT AS year, sum(total_laid_off)::BIGINT AS total_laid_off
+          FROM clean WHERE date IS NOT NULL GROUP BY lower(strip_accents(industry)), year(date))
+SELECT industry, year, total_laid_off,
+       total_laid_off::DOUBLE / nullif(sum(total_laid_off) OVER (PARTITION BY year), 0)::DOUBLE AS share_of_year
+FROM per
+"""

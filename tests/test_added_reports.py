@@ -11,7 +11,8 @@ from tests.compare import assert_matches_sql, assert_matches_sql_with
     (L.layoffs_totals_by_stage, L.LAYOFFS_TOTALS_BY_STAGE_SQL),
     (L.layoffs_yearly_totals, L.LAYOFFS_YEARLY_TOTALS_SQL),
     (N.meal_name_audit, N.MEAL_NAME_AUDIT_SQL),
-], ids=["stage", "yearly", "meal_names"])
+    (L.layoffs_industry_trend, L.LAYOFFS_INDUSTRY_TREND_SQL),
+], ids=["stage", "yearly", "meal_names", "industry_trend"])
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_matches_reference_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
