@@ -15,7 +15,8 @@ from tessera.llm.documents import id_and_text
 from tessera.sources.storage import materialize
 from tessera.sources.tables import scan_table
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
+WORDS_A_CALL = 16
 GROUP_ROWS = 50_000
 
 
@@ -31,22 +32,24 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
         words = text.replace("\n", " ").replace("\t", " ").split(" ")
         known = self.words
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            self._learn({w for w in words if w not in known})
-            return b"".join([self.words[w] for w in words])
+        new = {w for w in words if w not in known}
+        if new:
+            if len(known) > CACHED_WORDS:
+                self.words, self.older, new = {"": b""}, known, {*words} - {""}
+            self._learn(new)
+        return b"".join([self.words[w] for w in words])
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.words) > CACHED_WORDS:
-            self.words, self.older = {}, self.words
         stems, new = {}, []
         for word in words:
             ids = self.older.get(word)
@@ -63,13 +66,23 @@ class WordTokenizer:
                 stem, tail = word, ""
             stems[word] = stem, tail
             new += [x for x in (stem, tail) if x not in self.words and x not in self.older]
-        new = list(dict.fromkeys(new))
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = np.array(encoded.ids, "<u4").tobytes()
+        new = dict.fromkeys(new)
+        # Runs of letters or of punctuation are one word each to the tokenizer, so many share a call.
+        plain = [x for x in new if x.lower().isalpha() or (x.isascii() and x.isprintable() and not any(
+            c.isalnum() or c in "'<" for c in x))]
+        lines = [plain[i:i + WORDS_A_CALL] for i in range(0, len(plain), WORDS_A_CALL)]
+        encoded = self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)
+        for line, ids in zip(lines, encoded):
+            ids = np.array(ids.ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for word, end in zip(line, (np.flatnonzero(self.ends_word[ids]) * 4 + 4).tolist(), strict=True):
+                self.words[word] = data[start:end]
+                start = end
+        others = list(new.keys() - set(plain))
+        for word, ids in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.words[word] = np.array(ids.ids, "<u4").tobytes()
         for word, parts in stems.items():
             self.words[word] = b"".join([self.words[x] if x in self.words else self.older[x] for x in parts])
-        if words and not all(w in self.words for w in words):
-            self.words.update((w, self.older[w]) for w in words if w not in self.words)
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
