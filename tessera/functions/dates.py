@@ -13,8 +13,10 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_date(c: str | Column, fmt: str = "M/d/yyyy") -> Column:
-    """Text to DATE; month and day may be zero-padded or not; anything else gives NULL."""
-    return F.try_to_date(_col(c), fmt)
+    """Text to DATE; month and day may be zero-padded or not; anything else, also a
+    year of more or fewer than four digits, gives NULL."""
+    text = _col(c)
+    return F.try_to_date(F.when(text.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), text) if fmt == "M/d/yyyy" else text, fmt)
 
 
 def week_start(c: str | Column, first_day: str = "sunday") -> Column:

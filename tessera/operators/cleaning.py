@@ -100,8 +100,9 @@ def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) ->
 
 def coerce_numeric(c: str | Column) -> Column:
     """Text to DOUBLE; text that is not a finite number becomes NULL."""
-    x = F.trim(F.col(c) if isinstance(c, str) else c).try_cast("double")
-    return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(None)).otherwise(x)
+    text = F.trim(F.col(c) if isinstance(c, str) else c)
+    x = F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text).try_cast("double")
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

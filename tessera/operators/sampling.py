@@ -31,7 +31,7 @@ def assign_category(u: Column, choices: Sequence[str], probs: Sequence[Column])
 
 def weighted_sample_keys(u: Column, weight: Column) -> Column:
     """Efraimidis-Spirakis key ``-ln(u) / w``: keeping the ``k`` smallest keys draws ``k`` rows without
-    replacement with probability proportional to ``w``."""
+    replacement with probability proportional to ``w``. NULL, which ranks last, when ``u`` is 0."""
     return -F.log(u) / weight
 
 
@@ -41,7 +41,7 @@ def smallest_k(df: DataFrame, groups: Sequence[str], key: str, k: int, name: str
 
     The filter on the row number lets Spark insert a partial per-group limit before the shuffle.
     """
-    w = Window.partitionBy(*groups).orderBy(F.col(key).asc(), *[F.col(c).asc() for c in tiebreak])
+    w = Window.partitionBy(*groups).orderBy(F.col(key).asc_nulls_last(), *[F.col(c).asc() for c in tiebreak])
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
 
 

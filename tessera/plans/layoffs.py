@@ -312,12 +312,14 @@ def layoffs_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     dropping events without any measure.
     """
     raw = raw_layoffs(spark, data_dir)
-    staged = standardise(remove_duplicates(raw, COLUMNS)).withColumn("industry", blank_to_null("industry"))
+    distinct = remove_duplicates(raw, COLUMNS)
+    staged = standardise(distinct).withColumn("industry", blank_to_null("industry"))
     imputed = impute_from_peers(staged, ["company"], "industry", text_insensitive=True, collation="UTF8_LCASE")
     stages = [
         (raw, {"raw": F.count(F.lit(1))}),
-        (staged, {"repeats": F.count(F.lit(1)), "unparsed_dates": F.count_if(F.col("date").isNull()),
-                  "missing_industry": F.count_if(F.col("industry").isNull())}),
+        (distinct, {"repeats": F.count(F.lit(1)),
+                    "unparsed_dates": F.count_if((F.trim("date") != "") & parse_date("date").isNull())}),
+        (staged, {"missing_industry": F.count_if(F.col("industry").isNull())}),
         (imputed, {"unimputed_industry": F.count_if(F.col("industry").isNull()),
                    "clean": F.count_if(F.col("total_laid_off").isNotNull() | F.col("percentage_laid_off").isNotNull())}),
     ]

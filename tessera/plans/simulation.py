@@ -332,7 +332,7 @@ def allocate_meal_budget(spark: SparkSession, data_dir: str, seed: int = 42) ->
     filled = fill_median(foods, "calories_per_100g", 200.0, "calories_filled").select("food_id", "calories_filled")
     targets = nutrition_targets(spark, data_dir).select("user_id", "calorie_target")
     m = meals.join(filled, "food_id", "left").join(targets, "user_id", "left")
-    share = F.col("_v") / F.col("_v_day")
+    share = F.coalesce(F.try_divide("_v", "_v_day"), F.lit(1.0))  # a lone item may draw 0
     kcal_per_g = F.coalesce(F.col("calories_filled"), _median_fill(foods)) / 100
     grams = clip(F.col("calorie_target") * share / kcal_per_g, *PLANNED_GRAMS_BOUNDS)
     return m.select("meal_log_id", "user_id", "meal_date", share.alias("share"), grams.alias("grams_planned"))

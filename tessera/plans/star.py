@@ -133,9 +133,13 @@ FACT_TABLES = ["fact_workout_sessions", "fact_workout_sets", "fact_exercise_feed
                "fact_body_metrics"]
 
 
+#: Values come back as they were: edge spaces stay, and quotes are doubled as CSV readers expect.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """One CSV folder with a header row and no index column, columns in the frame's order."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def export_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,7 +160,7 @@ def export_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         write_csv(df, path)
-        c = spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        c = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts

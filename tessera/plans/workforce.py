@@ -192,7 +192,7 @@ def tiered_raise(spark: SparkSession, data_dir: str) -> DataFrame:
     sal = F.col("salary").cast("decimal(12,0)")
     raise_ = (F.when(F.col("salary") < 50000, sal * F.lit(Decimal("1.05")))
               .when(F.col("salary") > 50000, sal * F.lit(Decimal("1.07"))))
-    bonus = F.when(text_equals("department_name", "finance"), sal * F.lit(Decimal("0.10")))
+    bonus = F.when(F.lower("department_name") == "finance", sal * F.lit(Decimal("0.10")))
     return s.select("employee_id", "first_name", "last_name", "salary", "department_name",
                     raise_.cast("decimal(14,2)").alias("pay_increase"), bonus.cast("decimal(14,2)").alias("bonus"))
 
@@ -200,7 +200,7 @@ def tiered_raise(spark: SparkSession, data_dir: str) -> DataFrame:
 TIERED_RAISE_SQL = """
 SELECT s.employee_id, s.first_name, s.last_name, s.salary, p.department_name,
   CAST(CASE WHEN s.salary < 50000 THEN s.salary * 1.05 WHEN s.salary > 50000 THEN s.salary * 1.07 END AS DECIMAL(14,2)) AS pay_increase,
-  CAST(CASE WHEN lower(strip_accents(p.department_name)) = 'finance' THEN s.salary * 0.10 END AS DECIMAL(14,2)) AS bonus
+  CAST(CASE WHEN lower(p.department_name) = 'finance' THEN s.salary * 0.10 END AS DECIMAL(14,2)) AS bonus
 FROM employee_salary s JOIN departments p ON s.dept_id = p.department_id
 """
 

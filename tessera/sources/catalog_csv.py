@@ -2,8 +2,8 @@
 
 A folder of catalog files may mix delimiters (comma, semicolon, tab), quoting, line ends (CRLF, LF)
 and encodings (UTF-8 with or without BOM, cp1252, Latin-1). Every step runs as Spark expressions
-on the file rows: decode, split into lines, detect the delimiter from the header line, parse with
-``from_csv`` and look fields up by header name. Nothing is collected to the driver.
+on the file rows: decode, split into records, detect the delimiter from the header, split fields and
+look them up by header name. Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Widest header a catalog file may have; extra fields are ignored.
-MAX_FIELDS = 32
+# One record: it ends at a line break outside quotes.
+RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"|")++'
 
 DELIMITERS = (",", ";", "\t")
 
@@ -60,11 +60,14 @@ def detect_delimiter(header: Column) -> Column:
     return F.when(best > 0, out).otherwise(F.lit(","))
 
 
-def _fields_of(parsed: Column) -> Column:
-    return F.array(*[parsed.getField(f"c{i}") for i in range(MAX_FIELDS)])
-
-
-_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
+def split_fields(record: Column, delimiter: Column) -> Column:
+    """The values of one record; quoted ones without their quotes, doubled quotes as one, empty ones NULL."""
+    pattern = F.concat(delimiter, F.lit('("(?:[^"]++|"")*+"|[^'), delimiter, F.lit("]*+)"))
+    return F.transform(
+        F.regexp_extract_all(F.concat(delimiter, record), pattern, F.lit(1)),
+        lambda x: F.when(x.startswith('"') & x.endswith('"') & (F.length(x) > 1),
+                         F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')))
+        .when(x != "", x))
 
 
 def normalize_header(h: Column) -> Column:
@@ -77,24 +80,15 @@ def catalog_lines(files: DataFrame, prefix: str) -> DataFrame:
     """Data lines of the files under ``prefix``: ``path``, ``line_no`` (1 = first data line),
     ``header`` (normalised names) and ``fields`` (parsed values), in file order.
 
-    Files are split by detected delimiter into one branch per dialect, so each line is parsed
-    exactly once by a ``from_csv`` with a fixed separator; the branches are unioned.
+    Line breaks and delimiters inside quotes belong to the value; a header may have any number of fields.
     """
-    text = files.filter(F.col("path").startswith(prefix)).select(
-        "path", F.split(decode_content(F.col("content")), "\r?\n").alias("_lines"))
-    text = text.withColumn("_header_line", F.element_at("_lines", 1))
-    text = text.withColumn("_delim", detect_delimiter(F.col("_header_line")))
-    out = None
-    for d in DELIMITERS:
-        branch = text.filter(F.col("_delim") == d).withColumn(
-            "_h", F.from_csv(F.col("_header_line"), _SCHEMA, {"sep": d}))
-        branch = branch.select("path", "_lines", F.transform(_fields_of(F.col("_h")), normalize_header).alias("header"))
-        lines = branch.select("path", "header", F.posexplode("_lines").alias("line_no", "_line"))
-        lines = lines.filter((F.col("line_no") > 0) & (F.length("_line") > 0))
-        lines = lines.withColumn("_r", F.from_csv(F.col("_line"), _SCHEMA, {"sep": d}))
-        lines = lines.select("path", "line_no", "header", _fields_of(F.col("_r")).alias("fields"))
-        out = lines if out is None else out.unionByName(lines)
-    return out
+    records = files.filter(F.col("path").startswith(prefix)).select(
+        "path", F.regexp_extract_all(decode_content(F.col("content")), F.lit(RECORD), F.lit(0)).alias("_records"))
+    first = records.withColumn("_header", F.get("_records", F.lit(0))).withColumn("_delim", detect_delimiter(F.col("_header")))
+    lines = first.select("path", "_delim", F.transform(split_fields(F.col("_header"), F.col("_delim")), normalize_header)
+                         .alias("header"), F.posexplode("_records").alias("line_no", "_record"))
+    return lines.filter("line_no > 0").select(
+        "path", "line_no", "header", split_fields(F.col("_record"), F.col("_delim")).alias("fields"))
 
 
 def field(name: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.sources.storage import new_snapshot_path, write_snapshot
+from tessera.sources.storage import new_snapshot_path
 from tessera.sources.tables import scan_table, stream_source_path
 
 DEMOGRAPHICS_SCHEMA = T.StructType([
@@ -63,8 +63,9 @@ def propagate_salary_inserts(spark: SparkSession, data_dir: str, target_path: st
     target_path = target_path or new_snapshot_path(spark, "employee_demographics_live")
     checkpoint = checkpoint or new_snapshot_path(spark, "payroll_inserts_checkpoint")
     demographics = scan_table(spark, data_dir, "employee_demographics")
-    write_snapshot(demographics.select(*[F.col(f.name).cast(f.dataType) for f in DEMOGRAPHICS_SCHEMA.fields]),
-                   target_path)
+    # A target that is there belongs to an earlier run with the same checkpoint, which now goes on.
+    demographics.select(*[F.col(f.name).cast(f.dataType) for f in DEMOGRAPHICS_SCHEMA.fields]).write.mode(
+        "ignore").parquet(target_path)
     payroll_schema = scan_table(spark, data_dir, "employee_salary").schema
     q = start_propagation(spark, stream_source_path(data_dir, "employee_salary"), payroll_schema, target_path,
                           checkpoint)
