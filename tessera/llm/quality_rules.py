@@ -13,12 +13,12 @@ from tessera.sources.tables import scan_table
 SPACE = r"\x20\x09-\x0D"
 WINDOW = 8
 STEPS = 100
-#: Shares between 0 and 1; a high share speaks against the text.
+#: Shares between 0 and 1, as SQL over the measures; a high share speaks against the text.
 RULES = {
-    "symbols": F.col("n_symbols") / F.col("word_chars"),
-    "repeated_lines": F.col("n_dup_lines") / F.col("n_lines"),
-    "repeated_words": F.col("n_repeat_words") / F.col("n_words"),
-    "long_words": F.least(F.lit(1.0), F.col("word_chars") / F.col("n_words") / 25),
+    "symbols": "coalesce(try_divide(n_symbols, word_chars), 0D)",
+    "repeated_lines": "coalesce(try_divide(n_dup_lines, n_lines), 0D)",
+    "repeated_words": "coalesce(try_divide(n_repeat_words, n_words), 0D)",
+    "long_words": "coalesce(least(1D, try_divide(word_chars, n_words) / 25), 0D)",
 }
 
 
@@ -107,7 +107,7 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"),
                        F.coalesce(docs[stratum].cast("string"), F.lit("")).alias("stratum"))
     measured = materialize(text_measures(rows).drop("text").withColumns(
-        {name: F.coalesce(share, F.lit(0.0)) for name, share in RULES.items()}), "text-measures")
+        {name: F.expr(share) for name, share in RULES.items()}), "text-measures")
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi").where(~base_failed)
     cutoffs = safe_cutoffs(good, false_rejections).groupBy("stratum").agg(

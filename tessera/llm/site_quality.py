@@ -10,12 +10,12 @@ from tessera.llm.quality_rules import RULES, text_measures
 from tessera.sources.storage import materialize
 from tessera.sources.tables import scan_table
 
-#: What the classifier sees of a text.
+#: What the classifier sees of a text, as SQL over its measures.
 FEATURES = {
-    "length": F.log1p("n_words"),
-    "length_squared": F.pow(F.log1p("n_words"), F.lit(2)) / 10,
-    **{name: F.coalesce(share, F.lit(0.0)) for name, share in RULES.items()},
-    **{f"any_{name}": F.coalesce(share > 0.02, F.lit(False)).cast("double") for name, share in RULES.items()},
+    "length": "ln(1 + n_words)",
+    "length_squared": "power(ln(1 + n_words), 2) / 10",
+    **RULES,
+    **{f"any_{name}": f"double({share} > 0.02)" for name, share in RULES.items()},
 }
 
 
@@ -63,7 +63,7 @@ def site_aware_quality(docs: DataFrame, labels: DataFrame, host_col: str = "sour
     rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"),
                        F.coalesce(docs[host_col].cast("string"), F.lit("")).alias("host"),
                        F.coalesce(docs[path_col].cast("string"), F.lit("")).alias("path"))
-    measured = materialize(text_measures(rows).select("doc_id", "host", "path", *[v.alias(k) for k, v in FEATURES.items()]), "features")
+    measured = materialize(text_measures(rows).select("doc_id", "host", "path", *[F.expr(v).alias(k) for k, v in FEATURES.items()]), "features")
     labelled = measured.join(labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("good")), "doc_id")
     share = min(1.0, max_labelled / max(1, labels.count()))
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select(
