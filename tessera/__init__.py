@@ -10,7 +10,9 @@ The library is organised by role:
   each a function of ``(spark, data_dir, **parameters)`` returning a DataFrame.
 * ``tessera.streaming`` - Structured Streaming jobs (insert propagation, retention sweeps).
 
-Everything runs on built-in Spark SQL expressions; no Python UDF sits in a hot path.
+* ``tessera.llm``       - optional operators over document corpora.
+
+Tables are handled by built-in Spark SQL expressions; only the document operators run Python in tasks.
 """
 
 __version__ = "0.1.0"
