@@ -56,18 +56,22 @@ def _anchors(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def anchor_rows(docs: DataFrame) -> DataFrame:
-    """All anchors of all documents: ``doc_id, seed, at, first, last``, places counted in bytes."""
+    """All anchors of all documents: ``doc_id, seed, place``.
+
+    ``place`` packs the anchor's byte with how far before it the first and the last string start, since
+    there is one such row for every 39 bytes of text.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, bounds, data in text_slices(batch.column(1)):
-                for row, seed, *places in _anchors(data, bounds):
+                for row, seed, at, first, last in _anchors(data, bounds):
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(row + begin)), pa.array(seed), *map(pa.array, places)],
-                        ["doc_id", "seed", "at", "first", "last"])
+                        [batch.column(0).take(pa.array(row + begin)), pa.array(seed), pa.array(at << 14 | at - first << 7 | at - last)],
+                        ["doc_id", "seed", "place"])
 
-    return docs.mapInArrow(run, f"doc_id {id_type}, seed long, at long, first long, last long")
+    return docs.mapInArrow(run, f"doc_id {id_type}, seed long, place long")
 
 
 def _blind_trie(strings: list[bytes], members: list[int], out: list[int]) -> None:
@@ -147,10 +151,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     anchors = materialize(anchor_rows(docs), "anchors")
     twice = anchors.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
     places = anchors.join(twice, "seed", "left_semi").groupBy("doc_id").agg(
-        F.collect_list(F.struct("seed", "at", "first", "last")).alias("anchors"))
-    data = F.col("text").cast("binary")
-    contexts = docs.join(places, "doc_id").select("doc_id", data.alias("data"), F.explode("anchors").alias("a")).select(
-        "doc_id", "a.*", F.substring("data", F.col("a.first") + 1, F.col("a.last") - F.col("a.first") + LENGTH).alias("context"))
+        F.collect_list(F.struct("seed", "place")).alias("anchors"))
+    at, place = F.shiftright("a.place", 14), F.col("a.place")
+    # Outer, like the join that removes the spans, so that both share one shuffle of the texts.
+    contexts = docs.join(places, "doc_id", "left").select("doc_id", "text", F.explode_outer("anchors").alias("a")).where(
+        "a.seed is not null").select(
+        "doc_id", "text", "a.seed", at.alias("at"), (at - F.shiftright(place, 7).bitwiseAND(F.lit(127))).alias("first"),
+        (at - place.bitwiseAND(F.lit(127))).alias("last")).select(
+        "doc_id", "seed", "at", "first", "last", F.substring(
+            F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + LENGTH).alias("context"))
 
     def spans(table: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
         at, first, last = (table.column(c).to_numpy() for c in ("at", "first", "last"))
