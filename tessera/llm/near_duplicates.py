@@ -73,8 +73,9 @@ def neighbours(rows: DataFrame) -> DataFrame:
 
     ``rows`` has ``tree, k1, k2, typical, doc_id``. In the sorted order of a tree, documents with a
     long common prefix stand together. At every depth from the whole key up to two minhashes, a run
-    of equal prefixes pairs each member with the run's most typical member, so crowded regions are
-    told apart at greater depth and pairs grow with the rows, never with their square. The document
+    of equal prefixes pairs each member with the run's most typical member, and each row meets the one
+    after it, so crowded regions are told apart at greater depth and pairs grow with the rows, never
+    with their square. The document
     id ends the sort key, so ranges can cut through a crowded region.
     """
     order = ["tree", "k1", "k2", "doc_id"]
@@ -83,11 +84,13 @@ def neighbours(rows: DataFrame) -> DataFrame:
     def pairs(table: pa.Table) -> pa.RecordBatch:
         tree, k1, k2, typical = (table.column(c).to_numpy() for c in ("tree", "k1", "k2", "typical"))
         found = []
-        for prefix in ([tree, k1, k2], [tree, k1, k2 & 0xFFFFFFFF], [tree, k1]):
+        for prefix in ([tree, k1, k2], [tree, k1, k2 >> 32], [tree, k1]):  # the high half of k2 sorts first
             run = _runs(prefix)
             best = np.lexsort((-typical, run))
             heads = best[np.concatenate(([True], run[best][1:] != run[best][:-1]))]
             found.append(np.stack([np.arange(len(run)), heads[run]], 1))
+        before = np.flatnonzero(run[1:] == run[:-1])
+        found.append(np.stack([before, before + 1], 1))
         found = np.concatenate(found)
         found = found[found[:, 0] != found[:, 1]]
         ids = table.column("doc_id").combine_chunks()

@@ -14,7 +14,7 @@ from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.frequent_lines import LineIndex, drop_frequent_lines
 from tessera.llm.language import identify_languages
 from tessera.llm.licenses import find_licenses
-from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.near_duplicates import near_duplicates, neighbours
 from tessera.llm.packing import WordTokenizer, best_fit, pack_sequences, tokenize_documents
 from tessera.llm.quality_rules import apply_quality_rules, binomial_tail
 from tessera.llm.repeated_passages import drop_repeated_passages
@@ -52,6 +52,14 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_deeper_prefixes_find_their_own_partners(spark):
+    # Documents 1, 2 and 4 share one more minhash with each other than with the most typical one, 3.
+    rows = [(0, 5, (7 << 32) | 1, 1.0, 1), (0, 5, (7 << 32) | 5, 1.0, 2), (0, 5, (7 << 32) | 9, 2.0, 4),
+            (0, 5, (8 << 32) | 1, 9.0, 3), (0, 6, 1, 1.0, 5)]
+    found = neighbours(spark.createDataFrame(rows, "tree int, k1 long, k2 long, typical double, doc_id long").coalesce(1))
+    assert {(1, 3), (2, 3), (3, 4), (1, 4), (2, 4)} <= {tuple(r) for r in found.collect()}
+
+
 def test_frequent_lines(docs, empty):
     got = {r.doc_id: r for r in drop_frequent_lines(docs, 2).collect()}
     assert got[7].text == words(40, 3) and got[8].text == words(40, 4)
