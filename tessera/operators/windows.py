@@ -15,14 +15,17 @@ def entity_latest(df: DataFrame, entity: str, date: str, name: str = "latest_dat
     return df.groupBy(entity).agg(F.max(date).alias(name))
 
 
-def trailing_window(df: DataFrame, entity: str, date: str, days: int, keep_anchor: bool = False) -> DataFrame:
+def trailing_window(df: DataFrame, entity: str, date: str, days: int, keep_anchor: bool = False,
+                    latest: DataFrame | None = None) -> DataFrame:
     """Keep rows with ``latest - days <= date <= latest``, ``latest`` being that entity's last date.
 
     Both ends are included, so 30 days span 31 dates. The anchor is a grouped maximum joined back on
-    the entity key rather than a window over the entity, so one very active entity does not put all
-    of its rows into one task.
+    the entity key rather than a window over the entity.
+
+    Adaptive execution splits a very active entity's rows in that join only where the last dates are a
+    stored table. For large ``df``, pass them as ``latest`` (``entity, latest_date``).
     """
-    anchors = entity_latest(df, entity, date, "_anchor")
+    anchors = (entity_latest(df, entity, date) if latest is None else latest).withColumnRenamed("latest_date", "_anchor")
     out = df.join(anchors, entity, "inner").filter(
         (F.col(date) >= F.date_sub(F.col("_anchor"), days)) & (F.col(date) <= F.col("_anchor"))
     )

@@ -8,6 +8,9 @@ tables use.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from tessera.functions.text import normalize_text, strip_edges
 from tessera.operators.cleaning import coerce_numeric, fill_median, map_synonyms
 from tessera.operators.ids import assign_ids
 from tessera.sources.catalog_csv import catalog_lines, select_fields
-from tessera.sources.storage import materialize
+from tessera.sources.storage import materialize, new_snapshot_path, shared_root
 from tessera.sources.tables import scan_table
 
 WORKOUT_PREFIX = "catalogs/workout/"
@@ -83,18 +86,31 @@ def catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "catalog_files")
 
 
-def exercise_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exercise dimension computed once and stored as a snapshot in the shared folder.
+_stored_paths: dict[tuple, str] = {}
+
 
-    Jobs that use the dimension several times (joins, scalar subqueries) read the snapshot instead
-    of parsing the raw files again for every use; writing and reading back computes it once.
-    """
-    return materialize(exercise_catalog(catalog_files(spark, data_dir)), "dim_exercises")
+def _stored_once(spark: SparkSession, data_dir: str, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``build`` makes of the catalog files, stored on first use and read again while they stay the same."""
+    files = catalog_files(spark, data_dir)
+    content = files.agg(F.sum(F.xxhash64("path", "content").cast("decimal(38,0)"))).first()[0]
+    key = (shared_root(spark), name, content)
+    try:
+        return spark.read.parquet(_stored_paths[key])
+    except (KeyError, AnalysisException):  # not stored yet, or removed since
+        path = new_snapshot_path(spark, name)
+        stored = materialize(build(files), name, path)
+        _stored_paths[key] = path
+        return stored
+
+
+def exercise_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exercise dimension, parsed from the raw files once and shared by all jobs of this process."""
+    return _stored_once(spark, data_dir, "dim_exercises", exercise_catalog)
 
 
 def food_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The food dimension computed once and stored as a snapshot in the shared folder."""
-    return materialize(food_catalog(catalog_files(spark, data_dir)), "dim_foods")
+    """The food dimension, parsed from the raw files once and shared by all jobs of this process."""
+    return _stored_once(spark, data_dir, "dim_foods", food_catalog)
 
 
 def prepare_exercise_catalog(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -1,8 +1,7 @@
 """Nutrition dashboard metrics, computed for all users at once.
 
-Meal rows (re-sent copies counted once) are aggregated to the user-day grain first; trailing
-windows are anchored on each user's own last logged day and include both ends, so 30 days span 31
-dates. Two daily formulas exist: the exact one sums each item's nutrients; the dashboard's pooled
+Trailing windows are anchored on each user's own last logged day and include both ends, so 30 days
+span 31 dates; window reports drop older meal rows before anything else. Re-sent copies count once. Two daily formulas exist: the exact one sums each item's nutrients; the dashboard's pooled
 one multiplies the day's total grams by the day's average value per 100 g. Each report uses the
 formula its worksheet uses.
 """
@@ -13,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import measures_to_rows
-from tessera.operators.windows import moving_average, trailing_window
+from tessera.operators.windows import entity_latest, moving_average, trailing_window
 from tessera.plans.catalogs import food_dimension
+from tessera.sources.storage import materialize
 from tessera.sources.tables import scan_table
 
 WINDOW_DAYS = (30, 60, 90, 180)
@@ -52,10 +52,24 @@ def meal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     group on the same keys and reuse it, so the largest table is shuffled once, not twice. The
     partitioning spreads one busy account over its days.
     """
-    meals = scan_table(spark, data_dir, "fact_meal_logs")
+    return without_copies(scan_table(spark, data_dir, "fact_meal_logs"))
+
+
+def without_copies(meals: DataFrame) -> DataFrame:
     return meals.repartition("user_id", "meal_date").dropDuplicates(["user_id", "meal_date", "meal_log_id"])
 
 
+def window_meals(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
+    """Meal rows of each user's trailing window, re-sent copies counted once.
+
+    Copies do not change a last date, so older rows go straight after the scan, before copies are
+    removed and foods joined. The last dates are stored first, which lets the join split a busy account.
+    """
+    meals = scan_table(spark, data_dir, "fact_meal_logs")
+    latest = materialize(entity_latest(meals, "user_id", "meal_date"), "last_meal_dates")
+    return without_copies(trailing_window(meals, "user_id", "meal_date", check_days(days), latest=latest))
+
+
 def foods(spark: SparkSession, data_dir: str) -> DataFrame:
     return food_dimension(spark, data_dir)
 
@@ -101,6 +115,11 @@ def daily_pooled_frame(meals: DataFrame, food: DataFrame, with_rows: bool = Fals
     return m.groupBy("user_id", "meal_date").agg(*aggs)
 
 
+def window_items(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
+    """Nutrients of each item in its user's trailing window."""
+    return item_nutrients_frame(window_meals(spark, data_dir, days), foods(spark, data_dir))
+
+
 def daily_nutrients_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard-style daily nutrients per user (differs from the exact sum)."""
     return daily_pooled_frame(meal_rows(spark, data_dir), foods(spark, data_dir))
@@ -136,14 +155,13 @@ FROM dim_users
 
 def average_daily_intake(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Mean daily calories and protein per user over the trailing window, each day counted once."""
-    daily = trailing_window(daily_nutrients(spark, data_dir), "user_id", "meal_date", check_days(days))
+    daily = daily_nutrients_frame(window_items(spark, data_dir, days))
     return daily.groupBy("user_id").agg(
         F.avg("calories").alias("avg_daily_calories"), F.avg("protein_g").alias("avg_daily_protein_g"),
         F.count(F.lit(1)).alias("days_logged"))
 
 
-def calorie_balance_frame(pooled_daily: DataFrame, days: int, target: float) -> DataFrame:
-    daily = trailing_window(pooled_daily, "user_id", "meal_date", check_days(days))
+def calorie_balance_frame(daily: DataFrame, target: float) -> DataFrame:
     balance = F.col("calories") - F.lit(float(target))
     return daily.select("user_id", "meal_date", "calories", balance.alias("balance")).withColumn(
         "status", F.when(F.col("balance") >= 0, "Surplus").when(F.col("balance") < 0, "Deficit"))
@@ -151,7 +169,7 @@ def calorie_balance_frame(pooled_daily: DataFrame, days: int, target: float) ->
 
 def calorie_balance(spark: SparkSession, data_dir: str, days: int = 30, target: float = 2250.0) -> DataFrame:
     """Each window day's pooled calories against ``target``, labelled Surplus (at least 0) or Deficit."""
-    return calorie_balance_frame(daily_nutrients_pooled(spark, data_dir), days, target)
+    return calorie_balance_frame(daily_pooled_frame(window_meals(spark, data_dir, days), foods(spark, data_dir)), target)
 
 
 def calorie_balance_dispersion(spark: SparkSession, data_dir: str, days: int = 30, target: float = 2250.0) -> DataFrame:
@@ -181,8 +199,7 @@ def protein_adherence(spark: SparkSession, data_dir: str, days: int = 30) -> Dat
 
 def macro_split(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Energy from protein, carbohydrate and fat (4/4/9 kcal per g) and their shares, per user."""
-    items = trailing_window(item_nutrients(spark, data_dir), "user_id", "meal_date", check_days(days))
-    e = items.groupBy("user_id").agg(
+    e = window_items(spark, data_dir, days).groupBy("user_id").agg(
         (F.sum("protein_g") * KCAL_PER_G["protein"]).alias("protein_kcal"),
         (F.sum("carbs_g") * KCAL_PER_G["carbs"]).alias("carbs_kcal"),
         (F.sum("fat_g") * KCAL_PER_G["fat"]).alias("fat_kcal"))
@@ -196,7 +213,7 @@ def macro_split(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame
 
 def macro_trend(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Daily protein, carbohydrate and fat per user over the window, in long form."""
-    daily = trailing_window(daily_nutrients(spark, data_dir), "user_id", "meal_date", check_days(days))
+    daily = daily_nutrients_frame(window_items(spark, data_dir, days))
     return measures_to_rows(daily, ["user_id", "meal_date"],
                             {"protein_g": "Protein", "carbs_g": "Carbs", "fat_g": "Fat"}, "macro", "grams")
 
@@ -206,7 +223,7 @@ def calorie_trend(spark: SparkSession, data_dir: str, days: int = 30) -> DataFra
 
     Windows run over the per-user daily aggregate (one row per logged day), never over meal rows.
     """
-    daily = trailing_window(daily_nutrients(spark, data_dir), "user_id", "meal_date", check_days(days))
+    daily = daily_nutrients_frame(window_items(spark, data_dir, days))
     d = moving_average(daily.select("user_id", "meal_date", "calories"), ["user_id"], "meal_date", "calories", 7)
     return d.withColumn("line_mean", F.avg("moving_avg_7").over(Window.partitionBy("user_id")))
 
@@ -216,8 +233,7 @@ def category_metric(spark: SparkSession, data_dir: str, days: int = 30, metric:
     if metric not in METRIC_COLUMNS:
         raise ValueError(f"metric must be one of {list(METRIC_COLUMNS)}")
     per = METRIC_COLUMNS[metric]
-    m = trailing_window(meal_rows(spark, data_dir), "user_id", "meal_date", check_days(days))
-    m = with_food_values(m, foods(spark, data_dir), ["category", per])
+    m = with_food_values(window_meals(spark, data_dir, days), foods(spark, data_dir), ["category", per])
     return m.groupBy("user_id", "category").agg((F.sum("grams") * F.avg(per) / 100).alias("value")).orderBy(
         "user_id", F.col("value").desc_nulls_last())
 
@@ -227,8 +243,7 @@ def target_scorecard(spark: SparkSession, data_dir: str, days: int = 30,
     """Four nutrients against saved targets per user: row-weighted window mean of the pooled daily
     value, gap, status, and the calorie status on every row."""
     targets = targets or SAVED_TARGETS
-    pooled = daily_pooled_frame(meal_rows(spark, data_dir), foods(spark, data_dir), with_rows=True)
-    window = trailing_window(pooled, "user_id", "meal_date", check_days(days))
+    window = daily_pooled_frame(window_meals(spark, data_dir, days), foods(spark, data_dir), with_rows=True)
     cols = {"Calories": "calories", "Protein": "protein_g", "Carbs": "carbs_g", "Fat": "fat_g"}
     actual = window.groupBy("user_id").agg(*[
         F.try_divide(F.sum(F.col(c) * F.col("rows")), F.sum(F.when(F.col(c).isNotNull(), F.col("rows")))).alias(n)

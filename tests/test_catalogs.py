@@ -119,3 +119,11 @@ def test_read_csv_mixed_folder(spark, tmp_path):
     lines = read_csv_mixed(spark, str(tmp_path))
     rows = sorted((r.name, r.d) for r in select_fields(lines, [("name", "name"), ("vitamin_d_ug", "d")]).collect())
     assert rows == [("Crème; brûlée", "2"), ("Oat", " 1.5"), ("Trace", "trace"), ("Éclair", "3")]
+
+
+def test_dimension_is_built_once_until_the_files_change(spark, sf001, tmp_path):
+    first = C.food_dimension(spark, sf001)
+    assert C.food_dimension(spark, sf001).inputFiles() == first.inputFiles()
+    changed = C.catalog_files(spark, sf001).where("path like 'catalogs/food/%'").orderBy("path").limit(1)
+    changed.write.parquet(str(tmp_path / "catalog_files.parquet"))
+    assert C.food_dimension(spark, str(tmp_path)).count() < first.count()

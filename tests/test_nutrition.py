@@ -2,6 +2,7 @@ import pytest
 
 from tessera.plans import catalogs as C
 from tessera.plans import nutrition as N
+from tessera.sources.tables import scan_table
 from tests.compare import assert_matches_sql, assert_matches_sql_with
 
 CASES = [
@@ -52,3 +53,23 @@ def test_pooled_differs_from_exact_on_hand_rows(spark):
 def test_window_days_are_validated(spark, sf001):
     with pytest.raises(ValueError):
         N.average_daily_intake(spark, sf001, days=45)
+
+
+def test_window_splits_a_busy_account(spark, sf001, tmp_path):
+    meals = scan_table(spark, sf001, "fact_meal_logs")  # in several files, as one scan task cannot be split
+    meals.repartition(8).write.parquet(str(tmp_path / "fact_meal_logs.parquet"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = N.window_meals(spark, str(tmp_path), 30)
+        rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in plan
