@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,14 +69,13 @@ def _runs(columns: list[np.ndarray]) -> np.ndarray:
     return np.cumsum(new)
 
 
-def neighbours(rows: DataFrame) -> DataFrame:
+def typical_partners(rows: DataFrame) -> DataFrame:
     """Candidate pairs ``a, b`` from the sorted orders of all trees.
 
     ``rows`` has ``tree, k1, k2, typical, doc_id``. In the sorted order of a tree, documents with a
     long common prefix stand together. At every depth from the whole key up to two minhashes, a run
-    of equal prefixes pairs each member with the run's most typical member, and each row meets the one
-    after it, so crowded regions are told apart at greater depth and pairs grow with the rows, never
-    with their square. The document
+    of equal prefixes pairs each member with the run's most typical member, so crowded regions are told
+    apart at greater depth and pairs grow with the rows, never with their square. The document
     id ends the sort key, so ranges can cut through a crowded region.
     """
     order = ["tree", "k1", "k2", "doc_id"]
@@ -89,14 +89,11 @@ def neighbours(rows: DataFrame) -> DataFrame:
             best = np.lexsort((-typical, run))
             heads = best[np.concatenate(([True], run[best][1:] != run[best][:-1]))]
             found.append(np.stack([np.arange(len(run)), heads[run]], 1))
-        before = np.flatnonzero(run[1:] == run[:-1])
-        found.append(np.stack([before, before + 1], 1))
         found = np.concatenate(found)
         found = found[found[:, 0] != found[:, 1]]
         ids = table.column("doc_id").combine_chunks()
         a, b = ids.take(pa.array(found[:, 0])), ids.take(pa.array(found[:, 1]))
-        out = pa.table([a, b], ["a", "b"]).group_by(["a", "b"]).aggregate([])
-        return out
+        return pa.table([a, b], ["a", "b"]).group_by(["a", "b"]).aggregate([])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -112,8 +109,36 @@ def neighbours(rows: DataFrame) -> DataFrame:
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs of documents worth comparing, from ``doc_id`` and ``minima`` of documents with distinct sets.
+def neighbours_across_groups(rows: DataFrame) -> DataFrame:
+    """Candidate pairs ``a, b`` of different groups (``group_a, group_b``) that stand side by side in some tree.
+
+    ``rows`` has ``tree, k1, k2, doc_id, component``. Only neighbours with two minhashes in common count. Members
+    of one group need no more links, so a large group of copies adds pairs only where others stand among it.
+    """
+    order = ["tree", "k1", "k2", "doc_id"]
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if last is None else [last, batch])
+            last = batch.slice(batch.num_rows - 1)
+            before, after = table.slice(0, table.num_rows - 1), table.slice(1)
+            meet = pc.and_(pc.and_(pc.equal(before["tree"], after["tree"]), pc.equal(before["k1"], after["k1"])),
+                           pc.not_equal(before["component"], after["component"]))
+            before, after = before.filter(meet), after.filter(meet)
+            yield from pa.table([before["doc_id"], before["component"], after["doc_id"], after["component"]],
+                                ["a", "group_a", "b", "group_b"]).to_batches()
+
+    found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        run, f"a {id_type}, group_a {id_type}, b {id_type}, group_b {id_type}")
+    one, other = F.struct(F.col("a").alias("id"), F.col("group_a").alias("group")), F.struct(F.col("b").alias("id"), F.col("group_b").alias("group"))
+    return found.select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y")).distinct().select(
+        F.col("x.id").alias("a"), F.col("x.group").alias("group_a"), F.col("y.id").alias("b"), F.col("y.group").alias("group_b"))
+
+
+def recurring(sets: DataFrame) -> DataFrame:
+    """Documents that may have a partner, with how ``typical`` each is, from ``doc_id`` and ``minima``.
 
     A document none of whose first 12 leading minhashes occurs elsewhere has no partner and goes no
     further (at a similarity of 0.75 that would miss one link in 10 million). How often they occur also
@@ -124,11 +149,15 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
         "doc_id", "tree", F.element_at("minima", F.col("tree") * 2 + 1).bitwiseAND(F.lit(0xFFFFFFFF)).alias("value"))
     shared = leading.groupBy("tree", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     typical = leading.join(shared, ["tree", "value"]).groupBy("doc_id").agg(F.sum(F.log2("n")).alias("typical"))
-    rows = sets.join(typical, "doc_id").select(
-        "doc_id", "typical", "minima", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
-        "tree", F.element_at("minima", F.col("tree") * 2 + 1).alias("k1"),
-        F.element_at("minima", F.col("tree") * 2 + 2).alias("k2"), "typical", "doc_id")
-    return neighbours(rows)
+    return sets.select("doc_id", "minima").join(typical, "doc_id")
+
+
+def tree_keys(sets: DataFrame) -> DataFrame:
+    """One row per document and tree with the sort key ``k1, k2``; other columns stay."""
+    rest = [c for c in sets.columns if c != "minima"]
+    return sets.select(*rest, "minima", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
+        *rest, "tree", F.element_at("minima", F.col("tree") * 2 + 1).alias("k1"),
+        F.element_at("minima", F.col("tree") * 2 + 2).alias("k2"))
 
 
 def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
@@ -148,6 +177,16 @@ def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {id_type}, shingles array<long>")
 
 
+def confirmed(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` of ids ``a`` and ``b`` whose whole sets are similar enough."""
+    sizes = whole.select("doc_id", F.size("shingles"))
+    common, n_a, n_b = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b")
+    near = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b").where(
+        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select(pairs.columns)
+    return near.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b").where(
+        100 * common >= percent * (n_a + n_b - common)).select(pairs.columns)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` percent.
@@ -157,26 +196,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     ``component_id`` (the smallest id reachable over links, itself included) and ``kept`` (true for that
     document). Ids should be unique.
 
-    Equal sets collapse to their smallest id before anything is compared. Texts are read again only
-    for documents with a candidate partner.
+    Equal sets collapse to their smallest id before anything is compared. Each document is first compared
+    with the most typical ones around it, then neighbours of groups still apart with each other. Texts are
+    read again only for documents with a candidate partner.
     """
     docs = id_and_text(docs, id_col, text_col)
     signed = materialize(signatures(docs, words), "signatures")
     sets = signed.where("digest is not null").groupBy("digest").agg(
         F.min(F.struct("doc_id", "minima", "n_shingles")).alias("first"))
     firsts = materialize(sets.select("digest", "first.*"), "distinct-sets")
-    pairs = materialize(candidate_pairs(firsts).join(
-        firsts.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a")), "a").join(
-        firsts.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b")), "b")
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")), "candidate-pairs")
+    likely = materialize(recurring(firsts), "recurring-sets")
+    pairs = materialize(typical_partners(tree_keys(likely)), "candidate-pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     whole = materialize(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), words), "shingle-sets")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    links = pairs.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b").where(
-        100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
-    components = connected_components(links)
+    components = connected_components(confirmed(pairs, whole, percent).select("a", "b"))
+    grouped = likely.drop("typical").join(components, likely["doc_id"] == components["node"], "left").select(
+        "doc_id", "minima", F.coalesce("component", "doc_id").alias("component"))
+    between = confirmed(materialize(neighbours_across_groups(tree_keys(grouped)), "neighbours"), whole, percent)
+    merged = connected_components(between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
     groups = firsts.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left").select(
-        "digest", F.coalesce("component", "node").alias("component"))
+        "digest", F.coalesce("component", "node").alias("node")).join(
+        merged.withColumnRenamed("component", "merged"), "node", "left").select(
+        "digest", F.coalesce("merged", "node").alias("component"))
     out = signed.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),

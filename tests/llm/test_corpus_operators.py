@@ -14,7 +14,7 @@ from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.frequent_lines import LineIndex, drop_frequent_lines
 from tessera.llm.language import identify_languages
 from tessera.llm.licenses import find_licenses
-from tessera.llm.near_duplicates import near_duplicates, neighbours
+from tessera.llm.near_duplicates import near_duplicates, neighbours_across_groups, typical_partners
 from tessera.llm.packing import WordTokenizer, best_fit, pack_sequences, tokenize_documents
 from tessera.llm.quality_rules import apply_quality_rules, binomial_tail
 from tessera.llm.repeated_passages import drop_repeated_passages
@@ -56,10 +56,36 @@ def test_deeper_prefixes_find_their_own_partners(spark):
     # Documents 1, 2 and 4 share one more minhash with each other than with the most typical one, 3.
     rows = [(0, 5, (7 << 32) | 1, 1.0, 1), (0, 5, (7 << 32) | 5, 1.0, 2), (0, 5, (7 << 32) | 9, 2.0, 4),
             (0, 5, (8 << 32) | 1, 9.0, 3), (0, 6, 1, 1.0, 5)]
-    found = neighbours(spark.createDataFrame(rows, "tree int, k1 long, k2 long, typical double, doc_id long").coalesce(1))
+    found = typical_partners(spark.createDataFrame(rows, "tree int, k1 long, k2 long, typical double, doc_id long").coalesce(1))
     assert {(1, 3), (2, 3), (3, 4), (1, 4), (2, 4)} <= {tuple(r) for r in found.collect()}
 
 
+def test_neighbours_meet_only_across_groups(spark):
+    rows = [(0, 5, 1, 1, 1), (0, 5, 2, 2, 1), (0, 5, 3, 9, 9), (0, 5, 4, 3, 1), (0, 6, 1, 7, 7), (1, 5, 1, 9, 9), (1, 5, 2, 2, 1)]
+    found = neighbours_across_groups(spark.createDataFrame(rows, "tree int, k1 long, k2 long, doc_id long, component long"))
+    assert {tuple(r) for r in found.collect()} == {(2, 1, 9, 9), (3, 1, 9, 9)}
+
+
+def test_near_duplicate_groups_match_all_pairs(spark):
+    rng = random.Random(9)
+    texts = []
+    for seed in range(12):  # groups of edited copies, each edited further from the one before
+        text = words(120, 100 + seed).split()
+        for _ in range(12):
+            texts.append(" ".join(text))
+            for _ in range(rng.randrange(1, 5)):
+                text[rng.randrange(120)] = words(1, rng.random())
+    sets = [{tuple(w[i:i + 5]) for i in range(116)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if 100 * len(x & y) >= 75 * len(x | y) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.component_id for r in sorted(got)] == group
+
+
 def test_frequent_lines(docs, empty):
     got = {r.doc_id: r for r in drop_frequent_lines(docs, 2).collect()}
     assert got[7].text == words(40, 3) and got[8].text == words(40, 4)
