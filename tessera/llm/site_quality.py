@@ -34,19 +34,24 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def shrunken_rates(rows: DataFrame, site: list[str], prior: str, chance: str) -> DataFrame:
-    """The expected rate of good documents per ``site``, drawn towards its ``prior`` where rows are few.
+def site_sums(rows: DataFrame, site: list[str]) -> DataFrame:
+    """Number, mean and variance of ``text_score`` per ``site``; only sums are shuffled, so a site may be of any size."""
+    return rows.groupBy(*site).agg(F.count(F.lit(1)).alias("n"), F.avg("text_score").alias("mean"),
+                                   F.coalesce(F.var_samp("text_score"), F.lit(0.0)).alias("within"))
+
+
+def shrunken_rates(sums: DataFrame) -> DataFrame:
+    """The expected ``rate`` of good documents per site, drawn towards its ``prior`` where documents are few.
 
     Empirical Bayes: how much the sites' means differ beyond what their sizes explain tells how many
-    documents the prior is worth. Only sums per site are shuffled, so a site may be of any size.
+    documents the prior is worth. ``sums`` are those of ``site_sums`` with a ``prior``; other columns stay.
     """
-    sums = rows.groupBy(*site).agg(F.count(F.lit(1)).alias("n"), F.avg(chance).alias("mean"), F.avg(prior).alias("prior"),
-                                   F.coalesce(F.var_samp(chance), F.lit(0.0)).alias("within"))
     spread = sums.agg(
         (F.sum(F.col("n") * F.pow(F.col("mean") - F.col("prior"), F.lit(2)) - F.col("within")) / F.sum("n")).alias("between"),
         (F.sum(F.col("n") * F.col("within")) / F.sum("n")).alias("noise")).first()
     worth = min(1e6, (spread["noise"] or 0) / max(spread["between"] or 0, 1e-9)) + 1
-    return sums.select(*site, ((F.col("n") * F.col("mean") + worth * F.col("prior")) / (F.col("n") + worth)).alias("rate"))
+    return sums.withColumn("rate", (F.col("n") * F.col("mean") + worth * F.col("prior")) / (F.col("n") + worth)).drop(
+        "n", "mean", "within", "prior")
 
 
 def site_aware_quality(docs: DataFrame, labels: DataFrame, host_col: str = "source", path_col: str = "lang",
@@ -73,8 +78,8 @@ def site_aware_quality(docs: DataFrame, labels: DataFrame, host_col: str = "sour
     score = sum((F.col(name) * float(w) for name, w in zip(FEATURES, weights)), F.lit(float(weights[-1])))
     scored = measured.select("doc_id", "host", "path", (1 / (1 + F.exp(-F.greatest(F.lit(-12.0), F.least(F.lit(12.0), score))))).alias("text_score"))
     overall = float(scored.agg(F.avg("text_score")).first()[0] or 0.5)
-    hosts = shrunken_rates(scored.withColumn("prior", F.lit(overall)), ["host"], "prior", "text_score").withColumnRenamed("rate", "host_rate")
-    paths = shrunken_rates(scored.join(hosts, "host"), ["host", "path"], "host_rate", "text_score")
+    hosts = shrunken_rates(site_sums(scored, ["host"]).withColumn("prior", F.lit(overall)))
+    paths = shrunken_rates(site_sums(scored, ["host", "path"]).join(hosts.withColumnRenamed("rate", "prior"), "host"))
     quality = 1 / (1 + F.exp(-(_logit(F.col("text_score")) + _logit(F.col("rate")) - _logit(F.lit(overall)))))
     return scored.join(paths, ["host", "path"]).select(
         "doc_id", "text_score", F.col("rate").alias("site_rate"), quality.alias("quality"), (quality >= 0.5).alias("kept"))

@@ -19,7 +19,7 @@ from tessera.llm.packing import WordTokenizer, best_fit, pack_sequences, tokeniz
 from tessera.llm.quality_rules import apply_quality_rules, binomial_tail
 from tessera.llm.repeated_passages import drop_repeated_passages
 from tessera.llm.sharding import assign_shards, permute
-from tessera.llm.site_quality import site_aware_quality
+from tessera.llm.site_quality import shrunken_rates, site_aware_quality, site_sums
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, component_id int"
 LABELS = "doc_id long, quality int"
@@ -166,6 +166,14 @@ def test_quality_rules_and_sites(spark, docs, empty):
     assert tail == pytest.approx(0.9**10 + 10 * 0.1 * 0.9**9)
 
 
+def test_small_sites_follow_their_prior(spark):
+    rows = [("big", 0.8 + 0.1 * (i % 2)) for i in range(100)] + [("low", 0.1 + 0.2 * (i % 2)) for i in range(100)] + [("one", 0.9)]
+    sums = site_sums(spark.createDataFrame(rows, "host string, text_score double"), ["host"])
+    got = {r.host: r.rate for r in shrunken_rates(sums.withColumn("prior", F.lit(0.5))).collect()}
+    assert got["big"] == pytest.approx(0.85, abs=0.01) and got["low"] == pytest.approx(0.2, abs=0.01)
+    assert 0.5 < got["one"] < 0.75
+
+
 def test_licenses(spark, empty):
     docs = spark.createDataFrame([(1, "x\nreleased under the MIT  license"), (2, None), (3, ""), (4, words(50, 1))], "doc_id int, text string")
     assert [tuple(r) for r in find_licenses(docs).collect()] == [(1, 1, "MIT", 1.0)]
