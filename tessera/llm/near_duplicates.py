@@ -19,7 +19,6 @@ from tessera.sources.tables import scan_table
 TREES = 24
 DEPTH = 4
 PROBE_TREES = 12
-SORTED_ROWS = 1 << 18
 
 _factors = (np.random.default_rng(7).integers(0, 2**31, TREES * DEPTH, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
 
@@ -61,52 +60,33 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {id_type}, n_shingles long, digest binary, minima array<long>")
 
 
-def _runs(columns: list[np.ndarray]) -> np.ndarray:
-    """Number the runs of rows that are equal in all columns."""
-    new = np.zeros(len(columns[0]), bool)
-    for c in columns:
-        new[1:] |= c[1:] != c[:-1]
-    return np.cumsum(new)
+def prefix_runs(rows: DataFrame) -> DataFrame:
+    """Each row of ``tree, k1, k2`` once for the whole key, for three and for two minhashes: ``tree, k1, k2, depth``.
+
+    Rows equal in these four columns form a run: documents with that prefix in common.
+    """
+    three = F.shiftright("k2", 32)  # the high half of k2 sorts first
+    keys = F.array(*[F.struct(F.lit(depth).alias("depth"), k2.cast("long").alias("k2"))
+                     for depth, k2 in ((4, F.col("k2")), (3, three), (2, F.lit(0)))])
+    rest = [c for c in rows.columns if c != "k2"]
+    return rows.select(*rest, F.explode(keys).alias("key")).select(*rest, "key.depth", "key.k2")
 
 
 def typical_partners(rows: DataFrame) -> DataFrame:
-    """Candidate pairs ``a, b`` from the sorted orders of all trees.
+    """Candidate pairs ``a, b`` from the prefixes of all trees.
 
-    ``rows`` has ``tree, k1, k2, typical, doc_id``. In the sorted order of a tree, documents with a
-    long common prefix stand together. At every depth from the whole key up to two minhashes, a run
-    of equal prefixes pairs each member with the run's most typical member, so crowded regions are told
-    apart at greater depth and pairs grow with the rows, never with their square. The document
-    id ends the sort key, so ranges can cut through a crowded region.
+    ``rows`` has ``tree, k1, k2, typical, doc_id``. At every depth from the whole key up to two minhashes, each
+    document is paired with the most typical one of all that share its prefix, so crowded regions are told
+    apart at greater depth and pairs grow with the rows, never with their square. The most typical ones
+    are found by a grouped aggregate, so it does not matter how the rows are spread over tasks.
     """
-    order = ["tree", "k1", "k2", "doc_id"]
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-
-    def pairs(table: pa.Table) -> pa.RecordBatch:
-        tree, k1, k2, typical = (table.column(c).to_numpy() for c in ("tree", "k1", "k2", "typical"))
-        found = []
-        for prefix in ([tree, k1, k2], [tree, k1, k2 >> 32], [tree, k1]):  # the high half of k2 sorts first
-            run = _runs(prefix)
-            best = np.lexsort((-typical, run))
-            heads = best[np.concatenate(([True], run[best][1:] != run[best][:-1]))]
-            found.append(np.stack([np.arange(len(run)), heads[run]], 1))
-        found = np.concatenate(found)
-        found = found[found[:, 0] != found[:, 1]]
-        ids = table.column("doc_id").combine_chunks()
-        a, b = ids.take(pa.array(found[:, 0])), ids.take(pa.array(found[:, 1]))
-        return pa.table([a, b], ["a", "b"]).group_by(["a", "b"]).aggregate([])
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(b.num_rows for b in held) >= SORTED_ROWS:
-                yield from pairs(pa.Table.from_batches(held)).to_batches()
-                held = []
-        if held:
-            yield from pairs(pa.Table.from_batches(held)).to_batches()
-
-    found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, f"a {id_type}, b {id_type}")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    run = ["tree", "depth", "k1", "k2"]
+    # One number to order by, with the id's hash to settle ties, keeps the aggregate in a hash table.
+    rank = F.shiftleft((F.col("typical") * 1024).cast("long"), 40) + F.shiftrightunsigned(F.xxhash64("doc_id"), 24)
+    members = prefix_runs(rows.select("tree", "k1", "k2", "doc_id", rank.alias("rank")))
+    heads = members.groupBy(run).agg(F.max_by("doc_id", "rank").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = members.join(heads.drop("n"), run).where("doc_id <> head")
+    return found.select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
 
 
 def neighbours_across_groups(rows: DataFrame) -> DataFrame:

@@ -60,6 +60,15 @@ def test_deeper_prefixes_find_their_own_partners(spark):
     assert {(1, 3), (2, 3), (3, 4), (1, 4), (2, 4)} <= {tuple(r) for r in found.collect()}
 
 
+def test_every_member_meets_the_most_typical_one_however_rows_are_spread(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(0, 5, 1, 9.0 if i == 700 else 1.0, i) for i in range(1000)]
+    found = typical_partners(spark.createDataFrame(rows, "tree int, k1 long, k2 long, typical double, doc_id long"))
+    got = {tuple(r) for r in found.collect()}
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {(min(i, 700), max(i, 700)) for i in range(1000) if i != 700}
+
+
 def test_neighbours_meet_only_across_groups(spark):
     rows = [(0, 5, 1, 1, 1), (0, 5, 2, 2, 1), (0, 5, 3, 9, 9), (0, 5, 4, 3, 1), (0, 6, 1, 7, 7), (1, 5, 1, 9, 9), (1, 5, 2, 2, 1)]
     found = neighbours_across_groups(spark.createDataFrame(rows, "tree int, k1 long, k2 long, doc_id long, component long"))
