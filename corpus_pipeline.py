@@ -25,8 +25,11 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that ten or more documents share; documents left without text go."""
-    kept = drop_frequent_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Remove lines that ten or more documents share; documents without text go.
+
+    A document made of such lines only stays whole: it may be one of many copies, of which the next stage keeps one.
+    """
+    kept = drop_frequent_lines(docs, keep_emptied=True).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

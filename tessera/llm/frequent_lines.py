@@ -95,13 +95,14 @@ def _index_of(table: pa.Table) -> LineIndex:
 
 
 def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, id_col: str = "doc_id",
-                        text_col: str = "text") -> DataFrame:
+                        text_col: str = "text", keep_emptied: bool = False) -> DataFrame:
     """Remove every line that stands in at least ``min_documents`` documents, in all of them.
 
     Lines compare without white space at their ends and without the case of A-Z; blank lines stay.
     Returns the columns of ``docs`` with the kept lines as text, ``n_lines`` and ``n_dropped``
     (replacing columns of these names). A null text is one empty line. ``id_col`` should be unique:
-    rows that share an id count as documents of their own.
+    rows that share an id count as documents of their own. With ``keep_emptied`` a document that would lose
+    all its text stays as it is: in a group of whole copies every line is frequent.
 
     Frequent lines live in hash arrays, never in joined text. Very common lines are few (no more than
     262,144 can make up so large a share of all line rows), so their arrays go to every task. The
@@ -140,6 +141,8 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, id_col: str =
                 kept, dropped, start = [], [], 0
                 for doc, end in zip(lines, ends):
                     gone = drop[start:end]
+                    if keep_emptied and not (full[start:end] & ~gone).any():
+                        gone = np.zeros_like(gone)
                     kept.append(b"\n".join([x for x, g in zip(doc, gone.tolist()) if not g]) if gone.any() else b"\n".join(doc))
                     dropped.append(int(gone.sum()))
                     start = end

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_boilerplate, drop_near_duplicates
 from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.frequent_lines import LineIndex, drop_frequent_lines
 from tessera.llm.language import identify_languages
@@ -104,6 +105,14 @@ def test_frequent_lines(docs, empty):
     assert drop_frequent_lines(empty).count() == 0
 
 
+def test_one_of_many_whole_copies_stays(spark):
+    copy = words(40, 1) + "\n" + words(40, 2)
+    texts = [copy] * 12 + [words(40, 1) + "\n" + words(60, 3), " \n", None]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    kept = drop_near_duplicates(spark, drop_boilerplate(spark, docs, ""), "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(0, copy), (12, words(60, 3))}
+
+
 def test_line_index_finds_members_only():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 5000, dtype=np.uint64))
     index = LineIndex.build(keys, keys ^ np.uint64(5), np.arange(len(keys)) + 1)
