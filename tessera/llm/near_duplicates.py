@@ -7,7 +7,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,29 +88,43 @@ def typical_partners(rows: DataFrame) -> DataFrame:
     return found.select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
 
 
-def neighbours_across_groups(rows: DataFrame) -> DataFrame:
-    """Candidate pairs ``a, b`` of different groups (``group_a, group_b``) that stand side by side in some tree.
+def rare_shingles(whole: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, at least one of which any two similar sets share.
 
-    ``rows`` has ``tree, k1, k2, doc_id, component``. Only neighbours with two minhashes in common count. Members
-    of one group need no more links, so a large group of copies adds pairs only where others stand among it.
-    """
-    order = ["tree", "k1", "k2", "doc_id"]
-    id_type = rows.schema["doc_id"].dataType.simpleString()
+    Returns ``doc_id, n_shingles, shingle`` and ``rest``, how many shingles of the set stand from this one on.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if last is None else [last, batch])
-            last = batch.slice(batch.num_rows - 1)
-            before, after = table.slice(0, table.num_rows - 1), table.slice(1)
-            meet = pc.and_(pc.and_(pc.equal(before["tree"], after["tree"]), pc.equal(before["k1"], after["k1"])),
-                           pc.not_equal(before["component"], after["component"]))
-            before, after = before.filter(meet), after.filter(meet)
-            yield from pa.table([before["doc_id"], before["component"], after["doc_id"], after["component"]],
-                                ["a", "group_a", "b", "group_b"]).to_batches()
-
-    found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        run, f"a {id_type}, group_a {id_type}, b {id_type}, group_b {id_type}")
+    Sets with ``percent`` percent in common cannot differ in more than the rest of either. So in one order of all
+    shingles, from rare to frequent, they meet before that many and one more have passed. A text that many
+    documents hold comes last in that order and brings together only those that differ in little else.
+    """
+    n = F.size("shingles")
+    places = whole.select("doc_id", n.alias("n_shingles"), F.explode("shingles").alias("shingle"))
+    shared = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranked = places.join(shared, "shingle").groupBy("doc_id", "n_shingles").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+    # Shingles of one document only come first; they take their places and meet nothing.
+    first = F.expr(f"n_shingles - cast(ceil(n_shingles * {percent} / 100) as int) + 1 - (n_shingles - size(ranked))")
+    return ranked.select("doc_id", "n_shingles", F.size("ranked").alias("size"), F.posexplode(
+        F.slice("ranked", 1, F.greatest(first, F.lit(0)))).alias("at", "x")).select(
+        "doc_id", "n_shingles", "x.shingle", (F.col("size") - F.col("at")).alias("rest"))
+
+
+def partners_across_groups(rows: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs ``a, b`` of different groups (``group_a, group_b``) that share a shingle in ``rows``.
+
+    ``rows`` has ``shingle, doc_id, n_shingles, rest, component``. Every such pair counts, unless what either set
+    holds from its first common shingle on is too little for a similarity of ``percent``. Members of one group need no more links, so the largest group around a
+    shingle is met by the others but never joined with itself.
+    """
+    members = rows.select("shingle", "doc_id", "n_shingles", "rest", "component")
+    mixed = members.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    smaller = members.join(mixed.select("shingle", F.col("largest.component").alias("largest")), "shingle").where(
+        "component <> largest").select("shingle", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("rest").alias("rest_a"),
+        F.col("component").alias("group_a"))
+    found = smaller.join(members.toDF("shingle", "b", "n_b", "rest_b", "group_b"), "shingle").where(
+        (F.col("group_a") != F.col("group_b"))
+        & ((100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("n_a") + F.col("n_b"))))
     one, other = F.struct(F.col("a").alias("id"), F.col("group_a").alias("group")), F.struct(F.col("b").alias("id"), F.col("group_b").alias("group"))
     return found.select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y")).distinct().select(
         F.col("x.id").alias("a"), F.col("x.group").alias("group_a"), F.col("y.id").alias("b"), F.col("y.group").alias("group_b"))
@@ -177,8 +190,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     document). Ids should be unique.
 
     Equal sets collapse to their smallest id before anything is compared. Each document is first compared
-    with the most typical ones around it, then neighbours of groups still apart with each other. Texts are
-    read again only for documents with a candidate partner.
+    with the most typical ones around it, then with all of other groups that share one
+    of its rarest shingles, which leaves out no link. Texts are read again only for documents with a candidate
+    partner.
     """
     docs = id_and_text(docs, id_col, text_col)
     signed = materialize(signatures(docs, words), "signatures")
@@ -190,9 +204,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     whole = materialize(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), words), "shingle-sets")
     components = connected_components(confirmed(pairs, whole, percent).select("a", "b"))
-    grouped = likely.drop("typical").join(components, likely["doc_id"] == components["node"], "left").select(
-        "doc_id", "minima", F.coalesce("component", "doc_id").alias("component"))
-    between = confirmed(materialize(neighbours_across_groups(tree_keys(grouped)), "neighbours"), whole, percent)
+    rare = rare_shingles(whole, percent)
+    grouped = materialize(rare.join(components, rare["doc_id"] == components["node"], "left").select(
+        "shingle", "doc_id", "n_shingles", "rest", F.coalesce("component", "doc_id").alias("component")), "rare-shingles")
+    between = confirmed(materialize(partners_across_groups(grouped, percent), "partners"), whole, percent)
     merged = connected_components(between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
     groups = firsts.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("node")).join(

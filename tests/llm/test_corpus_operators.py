@@ -15,7 +15,7 @@ from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.frequent_lines import LineIndex, drop_frequent_lines
 from tessera.llm.language import identify_languages
 from tessera.llm.licenses import find_licenses
-from tessera.llm.near_duplicates import near_duplicates, neighbours_across_groups, typical_partners
+from tessera.llm.near_duplicates import near_duplicates, partners_across_groups, rare_shingles, typical_partners
 from tessera.llm.packing import WordTokenizer, best_fit, pack_sequences, tokenize_documents
 from tessera.llm.quality_rules import apply_quality_rules, binomial_tail
 from tessera.llm.repeated_passages import drop_repeated_passages
@@ -70,10 +70,19 @@ def test_every_member_meets_the_most_typical_one_however_rows_are_spread(spark):
     assert got == {(min(i, 700), max(i, 700)) for i in range(1000) if i != 700}
 
 
-def test_neighbours_meet_only_across_groups(spark):
-    rows = [(0, 5, 1, 1, 1), (0, 5, 2, 2, 1), (0, 5, 3, 9, 9), (0, 5, 4, 3, 1), (0, 6, 1, 7, 7), (1, 5, 1, 9, 9), (1, 5, 2, 2, 1)]
-    found = neighbours_across_groups(spark.createDataFrame(rows, "tree int, k1 long, k2 long, doc_id long, component long"))
-    assert {tuple(r) for r in found.collect()} == {(2, 1, 9, 9), (3, 1, 9, 9)}
+def test_all_partners_meet_only_across_groups(spark):
+    rows = [(5, 1, 8, 1), (5, 2, 8, 1), (5, 9, 8, 9), (5, 3, 8, 1), (6, 7, 8, 7), (7, 9, 8, 9), (7, 2, 8, 1), (5, 4, 80, 4)]
+    docs = spark.createDataFrame(rows, "shingle long, doc_id long, n_shingles int, component long")
+    found = partners_across_groups(docs.withColumn("rest", F.col("n_shingles")), 75)
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 9, 9), (2, 1, 9, 9), (3, 1, 9, 9)}
+
+
+def test_pairs_inside_a_common_text_meet_each_other_only(spark):
+    # 60 shingles in all sets, 20 more in both sets of a pair, 5 in one set only
+    sets = [(i, [*range(60), *range(1000 + i // 2 * 20, 1020 + i // 2 * 20), *range(9000 + i * 5, 9005 + i * 5)]) for i in range(40)]
+    rare = rare_shingles(spark.createDataFrame(sets, "doc_id long, shingles array<long>"), 75)
+    found = partners_across_groups(rare.withColumn("component", F.col("doc_id")), 75).select("a", "b")
+    assert {tuple(r) for r in found.collect()} == {(i, i + 1) for i in range(0, 40, 2)}
 
 
 def test_near_duplicate_groups_match_all_pairs(spark):
