@@ -72,26 +72,40 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 def safe_cutoffs(good: DataFrame, false_rejections: float = 0.01, confidence: float = 0.95) -> DataFrame:
     """The strictest cutoff of each rule per stratum that is proven to spare good texts.
 
-    ``good`` holds ``stratum`` and the rules' shares for labelled good documents. Each of 100 cutoffs
+    ``good`` holds ``stratum`` (not null) and the rules' shares for labelled good documents. Each of 100 cutoffs
     passes when so few rejections would be unlikely if the true rate were above ``false_rejections`` (the
     exact binomial bound). Stricter cutoffs reject more, so testing from the laxest on and stopping at the
     first failure finds the same cutoff and costs no confidence; the error allowed is split evenly over
-    all rules and strata.
-    Returns ``stratum, rule, cutoff``; a stratum with too few labels gets none.
+    all rules and strata, the pool included.
+
+    Strata with too few labels to prove anything are pooled; where the pool has too few as well, or no stratum
+    is short of labels, it holds the labels of all strata. Returns ``stratum, rule, cutoff``, with a null
+    stratum for the pool and a null cutoff where none is safe. Strata that are not listed go by the pool.
     """
     shares = good.select("stratum", F.explode(F.array(*[
         F.struct(F.lit(r).alias("rule"), F.ceil(F.col(r) * STEPS).alias("step")) for r in RULES])).alias("x")).select("stratum", "x.*")
-    grid = materialize(shares.groupBy("stratum", "rule", "step").agg(F.count(F.lit(1)).alias("n"))
-                       .groupBy("stratum", "rule").agg(F.sum("n").alias("total"), F.map_from_entries(
-                           F.collect_list(F.struct("step", "n"))).alias("by_step")), "rule-shares")
-    limit = (1 - confidence) / max(1, grid.count())
+    counts = materialize(shares.groupBy("stratum", "rule", "step").agg(F.count(F.lit(1)).alias("n")), "rule-shares")
+    labels = counts.where(F.col("rule") == next(iter(RULES))).groupBy("stratum").agg(F.sum("n").alias("labels"))
+
+    def least_labels(strata: int) -> float:
+        return math.log((1 - confidence) / (len(RULES) * max(1, strata))) / math.log(1 - false_rejections)
+
+    enough = F.col("labels") >= least_labels(labels.count() + 1)
+    able, pooled = labels.select(F.count_if(enough), F.coalesce(F.sum(F.when(~enough, F.col("labels"))), F.lit(0))).first()
+    own = counts.join(labels.where(enough), "stratum", "left_semi")
+    pool = counts.join(labels.where(~enough), "stratum", "left_semi") if pooled >= least_labels(able + 1) else counts
+    grid = own.union(pool.withColumn("stratum", F.lit(None).cast("string"))).groupBy("stratum", "rule", "step").agg(
+        F.sum("n").alias("n")).groupBy("stratum", "rule").agg(
+        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("step", "n"))).alias("by_step"))
+    limit = (1 - confidence) / (len(RULES) * (able + 1))
     tried = grid.select("stratum", "rule", "total", "by_step",
                         F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))).alias("step"))
     lost = F.aggregate(F.map_values(F.map_filter("by_step", lambda step, n: step > F.col("step"))),
                        F.lit(0).cast("long"), lambda a, n: a + n)
-    tested = tried.withColumn("lost", lost).where(F.col("lost") <= false_rejections * F.col("total"))
-    return tested.where(binomial_tail(F.col("lost"), F.col("total"), false_rejections) <= limit).groupBy(
-        "stratum", "rule").agg((F.min("step") / STEPS).alias("cutoff"))
+    few = F.col("lost") <= false_rejections * F.col("total")
+    tail = binomial_tail(F.when(few, F.col("lost")).otherwise(0), F.col("total"), false_rejections)
+    return tried.withColumn("lost", lost).groupBy("stratum", "rule").agg(
+        (F.min(F.when(few & (tail <= limit), F.col("step"))) / STEPS).alias("cutoff"))
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejections: float = 0.01,
@@ -101,8 +115,9 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     ``labels`` has ``doc_id`` and ``quality`` (1 for good). A text fails the base rules with fewer than 20
     words, or with over 30 percent of its words in repeated runs. It fails a learned rule when its share
     exceeds the cutoff of its ``stratum``; each rule rejects at most ``false_rejections`` of a stratum's good
-    documents, with 95 percent confidence for all rules and strata together. Returns ``doc_id``, the
-    measures, ``base_failed``, ``kept`` and ``failed_rules``. A null stratum is one of its own.
+    documents, with 95 percent confidence for all rules and strata together. Strata with too few labels share
+    the cutoffs of a pool, and for them this holds over the pool as a whole, not for each one. Returns
+    ``doc_id``, the measures, ``base_failed``, ``kept`` and ``failed_rules``. A null stratum is one of its own.
     """
     rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"),
                        F.coalesce(docs[stratum].cast("string"), F.lit("")).alias("stratum"))
@@ -110,9 +125,13 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
         {name: F.expr(share) for name, share in RULES.items()}), "text-measures")
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi").where(~base_failed)
-    cutoffs = safe_cutoffs(good, false_rejections).groupBy("stratum").agg(
+    proven = materialize(safe_cutoffs(good, false_rejections), "cutoffs")
+    pool = {r.rule: r.cutoff for r in proven.where("stratum is null").collect()}
+    cutoffs = proven.where("stratum is not null").groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    failed = F.array_compact(F.array(*[F.when(F.col(r) > F.element_at("cutoffs", F.lit(r)), F.lit(r)) for r in RULES]))
+    cutoff = {r: F.when(F.col("cutoffs").isNull(), F.lit(pool.get(r)).cast("double")).otherwise(
+        F.element_at("cutoffs", F.lit(r))) for r in RULES}
+    failed = F.array_compact(F.array(*[F.when(F.col(r) > cutoff[r], F.lit(r)) for r in RULES]))
     return measured.join(cutoffs, "stratum", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
         (~base_failed & (F.size(failed) == 0)).alias("kept"), failed.alias("failed_rules"), "stratum")

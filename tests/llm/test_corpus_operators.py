@@ -193,6 +193,15 @@ def test_quality_rules_and_sites(spark, docs, empty):
     assert tail == pytest.approx(0.9**10 + 10 * 0.1 * 0.9**9)
 
 
+def test_strata_with_few_labels_share_cutoffs(spark):
+    rows = [(i, words(25, i), "de" if i % 2 else "fr") for i in range(800)] + [
+        (800, words(25, 800) + " ####" * 20, "de"), (801, words(25, 801) + " ####" * 20, "it"), (802, words(25, 802), "it")]
+    labels = spark.createDataFrame([(i, 1) for i in range(800)], LABELS)
+    got = {r.doc_id: r for r in apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert "symbols" in got[800].failed_rules and "symbols" in got[801].failed_rules
+    assert got[802].kept and all(got[i].kept for i in range(800))
+
+
 def test_small_sites_follow_their_prior(spark):
     rows = [("big", 0.8 + 0.1 * (i % 2)) for i in range(100)] + [("low", 0.1 + 0.2 * (i % 2)) for i in range(100)] + [("one", 0.9)]
     sums = site_sums(spark.createDataFrame(rows, "host string, text_score double"), ["host"])
