@@ -85,3 +85,15 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, *keys)
+
+
+def join_spread(df: DataFrame, lookup: DataFrame, key: str, spread: str, how: str = "inner", parts: int = 32) -> DataFrame:
+    """Join ``df`` with a small ``lookup`` on ``key`` when few keys hold most rows of ``df``.
+
+    Every ``lookup`` row is repeated for each of ``parts`` parts, and the rows of a key are dealt over the parts
+    by the hash of their column ``spread``. So no task gets all rows of a key, whether or not the lookup turns
+    out small enough to broadcast.
+    """
+    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = df.withColumn("_part", F.pmod(F.hash(spread), F.lit(parts)))
+    return dealt.join(copies, [key, "_part"], how).select(*df.columns, *[c for c in lookup.columns if c != key])
