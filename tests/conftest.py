@@ -29,12 +29,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        folder = tempfile.mkdtemp(prefix="tessera-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
-    elif not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(
+            session.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="tessera-tests-"))
     yield session
 
 
