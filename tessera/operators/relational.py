@@ -2,8 +2,8 @@
 
 Joins are equi-joins. Join strategy is left to Catalyst and adaptive execution: a side is broadcast
 when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``, otherwise the join
-shuffles and AQE splits skewed partitions. Only tables whose size is bounded by construction are
-hinted explicitly (``broadcast_if_small`` checks the size first).
+shuffles and AQE splits skewed partitions. Where few keys hold most rows, ``join_spread`` deals them over
+more tasks.
 """
 
 from __future__ import annotations
@@ -13,20 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count hinted for broadcast when a side is checked at run time.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    Use for small tables joined on few distinct keys, where a shuffle join would send every row of
-    the large side with one key to a single task.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def offset_join(
     a: DataFrame,
     b: DataFrame,

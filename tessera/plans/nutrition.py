@@ -45,18 +45,14 @@ def check_days(days: int) -> int:
 
 
 def meal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Meal log rows with re-sent copies (same ``meal_log_id``) counted once.
-
-    Copies share their user and day, so the rows are hash-partitioned once on ``(user_id,
-    meal_date)`` and copies are removed within that partitioning; the daily aggregates that follow
-    group on the same keys and reuse it, so the largest table is shuffled once, not twice. The
-    partitioning spreads one busy account over its days.
-    """
+    """Meal log rows with re-sent copies (same ``meal_log_id``) counted once."""
     return without_copies(scan_table(spark, data_dir, "fact_meal_logs"))
 
 
 def without_copies(meals: DataFrame) -> DataFrame:
-    return meals.repartition("user_id", "meal_date").dropDuplicates(["user_id", "meal_date", "meal_log_id"])
+    """Each ``meal_log_id`` once. Ids spread evenly, so a busy account or day does not gather in one task, and the
+    daily sums that follow combine before their own shuffle."""
+    return meals.dropDuplicates(["meal_log_id"])
 
 
 def window_meals(spark: SparkSession, data_dir: str, days: int) -> DataFrame:

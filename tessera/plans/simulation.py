@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import clip, logistic, seeded_uniform, softmax_stage
 from tessera.operators.aggregates import fixed_aggregate, value_shares
-from tessera.operators.balance import bounded_balance
-from tessera.operators.relational import broadcast_if_small, spread_by
+from tessera.operators.balance import Balance, bounded_balances
+from tessera.operators.relational import join_spread, spread_by
 from tessera.operators.sampling import assign_category, smallest_k, weighted_sample_keys
 from tessera.plans.calendar import fact_date_span
 from tessera.plans.catalogs import exercise_dimension, food_dimension
@@ -267,26 +267,32 @@ def eligible_exercise_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     return eligible_exercise_pool_frame(exercise_dimension(spark, data_dir))
 
 
-def weighted_exercise_sample(spark: SparkSession, data_dir: str, seed: int = 42, k: int = 5) -> DataFrame:
-    """Seeded weighted choice of ``k`` distinct exercises per session from its type's pool.
-
-    Each candidate's key is ``-ln(u) / weight``; the ``k`` smallest keys win (Efraimidis-Spirakis).
-    The pool (at most nine session types times the catalog) is broadcast to the sessions. The
-    top-``k`` filter on the row number lets Spark keep only ``k`` candidates per session before the
-    shuffle by session, so the shuffle carries ``k`` rows per session, not the whole pool.
-    """
+def weighted_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eligible exercises of each session type with their sampling weights."""
     ex = exercise_dimension(spark, data_dir)
     weights = sampling_weights_frame(ex)
-    pool = eligible_exercise_pool_frame(ex).join(weights.select("exercise_id", "weight"), "exercise_id").select(
+    return eligible_exercise_pool_frame(ex).join(weights.select("exercise_id", "weight"), "exercise_id").select(
         "session_type", "exercise_id", "weight")
-    sessions = spread_by(scan_table(spark, data_dir, "fact_workout_sessions").select("session_id", "session_type"),
-                         "session_id")
-    # Nine session types join the sessions: a shuffle join would send every session of one type to
-    # one task, so the pool is broadcast when its checked size allows, else left to AQE's skew split.
-    cands = sessions.join(broadcast_if_small(pool), "session_type", "inner")
-    keyed = cands.withColumn("_key", weighted_sample_keys(seeded_uniform(seed, F.col("session_id"),
-                                                                         F.col("exercise_id")), F.col("weight")))
-    picked = smallest_k(keyed, ["session_id"], "_key", k, "pick", tiebreak=["exercise_id"])
+
+
+def pick_exercises(sessions: DataFrame, pool: DataFrame, keys: list[str], u: Column, k: int) -> DataFrame:
+    """The ``k`` exercises of each session's type with the smallest ``-ln(u) / weight``, as ``pick`` 1, 2, ...
+
+    ``keys`` identify a session; other columns of ``sessions`` stay. Nine session types hold all sessions, so
+    each type's pool is dealt to many tasks. All candidates of a session come up in one of them, which
+    keeps ``k`` before the shuffle: it carries ``k`` rows a session, not the whole pool.
+    """
+    candidates = join_spread(spread_by(sessions, keys[0]), pool, "session_type", keys[0])
+    keyed = candidates.withColumn("_key", weighted_sample_keys(u, F.col("weight")))
+    return smallest_k(keyed, keys, "_key", k, "pick", tiebreak=["exercise_id"]).drop("_key", "weight")
+
+
+def weighted_exercise_sample(spark: SparkSession, data_dir: str, seed: int = 42, k: int = 5) -> DataFrame:
+    """Seeded weighted choice of ``k`` distinct exercises per session from its type's pool
+    (Efraimidis-Spirakis keys, smallest first)."""
+    sessions = scan_table(spark, data_dir, "fact_workout_sessions").select("session_id", "session_type")
+    u = seeded_uniform(seed, F.col("session_id"), F.col("exercise_id"))
+    picked = pick_exercises(sessions, weighted_pool(spark, data_dir), ["session_id"], u, k)
     return picked.select("session_id", "exercise_id", F.col("pick").cast("int"))
 
 
@@ -345,12 +351,38 @@ def _median_fill(foods: DataFrame) -> Column:
 
 # ---------------------------------------------------------------- projected weight
 
+WAIST_BOUNDS, WAIST_STEP = (55.0, 160.0), (-0.7, 0.7)
+START_WAIST_BOUNDS = (60.0, 130.0)
+BODYFAT_BOUNDS, BODYFAT_STEP = (6.0, 45.0), (-0.3, 0.3)
+
+
+def daily_energy_balance(spark: SparkSession, data_dir: str, start_columns: list[str]) -> DataFrame:
+    """Per user and logged day: ``kg``, the weight that the day's calories above expenditure amount to (0 for unknown
+    calories), and the user's ``start_columns``, NULL where the expenditure is unknown."""
+    daily = daily_nutrients(spark, data_dir).select("user_id", "meal_date", "calories")
+    u = users(spark, data_dir).select("user_id", "tdee_kcal", *start_columns)
+    return daily.join(u, "user_id", "left").select(
+        "user_id", "meal_date", F.coalesce((F.col("calories") - F.col("tdee_kcal")) / KCAL_PER_KG, F.lit(0.0)).alias("kg"),
+        *[F.when(F.col("tdee_kcal").isNotNull(), F.col(c)).alias(c) for c in start_columns])
+
+
 def projected_weight_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-by-day projected weight from energy balance, clamped to 40-220 kg at every step."""
-    daily = daily_nutrients(spark, data_dir).select("user_id", "meal_date", "calories")
-    u = users(spark, data_dir).select("user_id", "start_weight_kg", "tdee_kcal")
-    d = daily.join(u, "user_id", "left").select(
-        "user_id", "meal_date",
-        F.when(F.col("tdee_kcal").isNotNull(), F.col("start_weight_kg")).alias("_w0"),
-        ((F.col("calories") - F.col("tdee_kcal")) / KCAL_PER_KG).alias("_delta"))
-    return bounded_balance(d, ["user_id"], "meal_date", "_w0", "_delta", *WEIGHT_BOUNDS, "projected_weight_kg")
+    return bounded_balances(daily_energy_balance(spark, data_dir, ["start_weight_kg"]), ["user_id"], "meal_date", [
+        Balance("projected_weight_kg", F.col("start_weight_kg"), F.col("kg"), WEIGHT_BOUNDS)])
+
+
+def projected_waist_bodyfat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-by-day projected waist and body fat of every known user from energy balance.
+
+    The waist starts at 0.45 of the height and moves by at most 0.7 cm a day: 0.6 cm per kg gained, 0.9 cm per kg
+    lost. Only what is shown is kept within 55-160 cm. Body fat moves by 0.25 points per kg, at most 0.3 a
+    day, and stays within 6-45 %, each day going on from there.
+    """
+    days = daily_energy_balance(spark, data_dir, ["height_cm", "start_bodyfat_pct"]).join(
+        users(spark, data_dir).select("user_id"), "user_id", "left_semi")
+    kg = F.col("kg")
+    return bounded_balances(days, ["user_id"], "meal_date", [
+        Balance("projected_waist_cm", clip(F.col("height_cm") * 0.45, *START_WAIST_BOUNDS), kg * F.when(kg > 0, 0.6).otherwise(0.9),
+                step_bounds=WAIST_STEP, output_bounds=WAIST_BOUNDS),
+        Balance("projected_bodyfat_pct", F.col("start_bodyfat_pct"), kg * 0.25, BODYFAT_BOUNDS, BODYFAT_STEP)])
