@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,25 +142,34 @@ def fill_median(df: DataFrame, col: str, default: float = 200.0, name: str | Non
     return out
 
 
-def number_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "row_num",
-                      text_insensitive: bool = True) -> DataFrame:
-    """Number the rows within each group of equal ``keys`` (NULL equal to NULL), 1, 2, ... by ``order``.
+#: Numbers of exact copies are made this many at a time.
+_COPIES_AT_ONCE = 10_000
 
-    Groups are usually tiny (a row and its repeats); a window over the equality keys suffices.
-    """
-    from pyspark.sql import Window
-
-    types = dict(df.dtypes)
-    part = [ci_ai(k) if text_insensitive and types[k] == "string" else F.col(k) for k in keys]
-    ordering = [F.col(o) if isinstance(o, str) else o for o in order] or [F.lit(1)]
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*part).orderBy(*ordering)))
 
+def number_duplicates(df: DataFrame, keys: Sequence[str] | None = None, order: Sequence[str] = (), name: str = "row_num",
+                      text_insensitive: bool = True, first: int = 1) -> DataFrame:
+    """Number the rows of each group with equal ``keys`` (default: all columns; NULL equals NULL) 1, 2, ... as ``name``.
 
-def find_duplicates(df: DataFrame, keys: Sequence[str] | None = None, order: Sequence[str | Column] = (),
+    Rows count in ascending order of the columns ``order``, then of all columns, text by code points; those numbered
+    below ``first`` are left out. Exact copies are counted first. A window over the few distinct spellings of a
+    group then tells where the numbers of each begin, and only the result is written out copy by copy:
+    however many copies a group has, they are never sorted or gathered.
+    """
+    cols = df.columns
+    spellings = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    group = Window.partitionBy(*_equality_keys(df, keys or cols, text_insensitive)).orderBy(F.struct(*order, *cols))
+    last = F.sum("_copies").over(group)
+    numbered = spellings.select(*cols, F.greatest(last - F.col("_copies") + 1, F.lit(first)).alias("_from"), last.alias("_to"))
+    starts = numbered.where("_from <= _to").select(
+        *cols, "_to", F.explode(F.sequence("_from", "_to", F.lit(_COPIES_AT_ONCE).cast("long"))).alias("_at"))
+    upto = F.least("_to", F.col("_at") + _COPIES_AT_ONCE - 1)
+    return starts.select(*cols, F.explode(F.sequence("_at", upto).cast("array<int>")).alias(name))
+
+
+def find_duplicates(df: DataFrame, keys: Sequence[str] | None = None, order: Sequence[str] = (),
                     text_insensitive: bool = True) -> DataFrame:
-    """The second and later copies of each group of equal rows, with their copy number."""
-    keys = list(keys or df.columns)
-    return number_duplicates(df, keys, list(order) or keys, "row_num", text_insensitive).filter(F.col("row_num") > 1)
+    """The second and later copies of each group of equal rows, with their number ``row_num``."""
+    return number_duplicates(df, keys, order, "row_num", text_insensitive, first=2)
 
 
 def rename_aliases(df: DataFrame, aliases: dict[str, str]) -> DataFrame:

@@ -70,18 +70,36 @@ def exercise_catalog(files: DataFrame) -> DataFrame:
     )
 
 
+def food_rows(files: DataFrame) -> DataFrame:
+    """All rows of the food catalog files as text, names without edge whitespace."""
+    rows = select_fields(catalog_lines(files, FOOD_PREFIX),
+                         [("name_food", "food_name"), ("category", "category")] + [(n, n) for n in NUTRIENTS])
+    return rows.withColumn("food_name", strip_edges("food_name"))
+
+
 def food_catalog(files: DataFrame) -> DataFrame:
     """Food dimension from raw catalog file rows: 18 columns, nutrients as numbers."""
-    lines = catalog_lines(files, FOOD_PREFIX)
-    rows = select_fields(lines, [("name_food", "food_name"), ("category", "category")] + [(n, n) for n in NUTRIENTS])
-    rows = rows.withColumn("food_name", strip_edges("food_name"))
-    numbered = first_rows_numbered(rows, "food_name", "food_id")
+    numbered = first_rows_numbered(food_rows(files), "food_name", "food_id")
     return numbered.select(
         "food_id", "food_name", normalize_text("category").alias("category"),
         *[coerce_numeric(n).alias(n) for n in NUTRIENTS],
     )
 
 
+def audit_food_files(files: DataFrame) -> DataFrame:
+    """Per food catalog file: ``rows_read``, ``repeated_names`` that the ingest drops, and ``unparsed_values``, nutrient
+    fields with text that is not a number. Files without rows have zeros."""
+    rows = food_rows(files)
+    unparsed = sum((F.coalesce((strip_edges(n) != "") & coerce_numeric(n).isNull(), F.lit(False)).cast("long") for n in NUTRIENTS), F.lit(0))
+    read = rows.groupBy("path").agg(F.count(F.lit(1)).alias("rows_read"), F.count("food_name").alias("named"),
+                                    F.sum(unparsed).alias("unparsed_values"))
+    firsts = rows.where("food_name is not null").groupBy("food_name").agg(F.min("path").alias("path")).groupBy("path").agg(
+        F.count(F.lit(1)).alias("foods"))
+    found = files.where(F.col("path").startswith(FOOD_PREFIX)).select("path").join(read, "path", "left").join(
+        firsts, "path", "left").fillna(0)
+    return found.select("path", "rows_read", (F.col("named") - F.col("foods")).alias("repeated_names"), "unparsed_values")
+
+
 def catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "catalog_files")
 
@@ -125,6 +143,11 @@ def prepare_food_catalog(spark: SparkSession, data_dir: str, path: str | None =
     return materialize(food_catalog(catalog_files(spark, data_dir)), "dim_foods", path)
 
 
+def food_catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the food ingest reads, drops and cannot parse in each catalog file."""
+    return audit_food_files(catalog_files(spark, data_dir))
+
+
 def fill_median_calories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable calories per 100 g for every food; unusable values take the catalog median (or 200)."""
     foods = food_dimension(spark, data_dir)

@@ -20,6 +20,7 @@ from tessera.operators.cleaning import (
     coerce_numeric,
     drop_all_null,
     duplicate_groups,
+    find_duplicates,
     impute_from_peers,
     remove_duplicates,
     strip_punctuation,
@@ -119,6 +120,23 @@ SELECT r.company, r.location, r.industry, r.total_laid_off, r.percentage_laid_of
 """
 
 
+def layoffs_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows that cleaning removes as repeats, numbered from 2 within their group; the row it keeps is number 1."""
+    return find_duplicates(raw_layoffs(spark, data_dir).select(*COLUMNS))
+
+
+LAYOFFS_REPEATED_ROWS_SQL = """
+SELECT * FROM (
+  SELECT *, (row_number() OVER (
+    PARTITION BY lower(strip_accents(company)), lower(strip_accents(location)), lower(strip_accents(industry)), total_laid_off,
+                 lower(strip_accents(percentage_laid_off)), lower(strip_accents(date)), lower(strip_accents(stage)),
+                 lower(strip_accents(country)), funds_raised_millions
+    ORDER BY company, location, industry, total_laid_off, percentage_laid_off, date, stage, country, funds_raised_millions))::INT AS row_num
+  FROM layoffs_raw)
+WHERE row_num > 1
+"""
+
+
 def layoffs_industry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company-location pairs with a NULL industry on some row, and each industry other rows could donate."""
     raw = raw_layoffs(spark, data_dir)

@@ -32,28 +32,35 @@ def values_on(readings: DataFrame, days_table: DataFrame, date_name: str, pick)
     return on_day.groupBy("user_id", date_name).agg(*[pick(m).alias(m) for m in MEASURES])
 
 
+def latest_values(readings: DataFrame) -> DataFrame:
+    return values_on(readings, entity_latest(readings, "user_id", "metric_date", "latest_date"), "latest_date", F.max)
+
+
+def window_start_values(readings: DataFrame, days: int) -> DataFrame:
+    window = trailing_window(readings, "user_id", "metric_date", check_days(days))
+    return values_on(readings, window.groupBy("user_id").agg(F.min("metric_date").alias("start_date")), "start_date", F.min)
+
+
+def window_change(readings: DataFrame, days: int) -> DataFrame:
+    """Latest minus window-start value of each measure, per user."""
+    last, first = latest_values(readings), window_start_values(readings, days)
+    return last.alias("l").join(first.alias("s"), "user_id", "inner").select(
+        "user_id", *[(F.col(f"l.{m}") - F.col(f"s.{m}")).alias(m.split("_")[0] + "_change") for m in MEASURES])
+
+
 def latest_body_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight, waist and body fat on each user's latest reading day (the larger of same-day readings)."""
-    r = known_readings(spark, data_dir)
-    return values_on(r, entity_latest(r, "user_id", "metric_date", "latest_date"), "latest_date", F.max)
+    return latest_values(known_readings(spark, data_dir))
 
 
 def window_start_body_values(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Measures on the first reading day inside the trailing window (the smaller of same-day readings)."""
-    r = known_readings(spark, data_dir)
-    w = trailing_window(r, "user_id", "metric_date", check_days(days))
-    starts = w.groupBy("user_id").agg(F.min("metric_date").alias("start_date"))
-    return values_on(r, starts, "start_date", F.min)
+    return window_start_values(known_readings(spark, data_dir), days)
 
 
 def body_change(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Latest minus window-start value per measure, with a signed one-decimal weight label."""
-    last = latest_body_values(spark, data_dir)
-    first = window_start_body_values(spark, data_dir, days)
-    j = last.alias("l").join(first.alias("s"), "user_id", "inner")
-    out = j.select("user_id", *[(F.col(f"l.{m}") - F.col(f"s.{m}")).alias(m.split("_")[0] + "_change")
-                                for m in MEASURES])
-    return out.withColumn("weight_label", signed_label("weight_change", 1))
+    return window_change(known_readings(spark, data_dir), days).withColumn("weight_label", signed_label("weight_change", 1))
 
 
 def user_profile(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:

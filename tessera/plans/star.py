@@ -7,12 +7,14 @@ calendar. The jobs store each extract once (``materialize``) for reuse by many r
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_parts
 from tessera.plans.calendar import build_date_dimension
-from tessera.plans.catalogs import exercise_dimension, food_dimension
+from tessera.plans.catalogs import NUTRIENTS, exercise_dimension, food_dimension
 from tessera.sources.storage import materialize, new_snapshot_path
 from tessera.sources.tables import scan_table
 
@@ -129,17 +131,56 @@ def extract_cardinality_estimates(spark: SparkSession, data_dir: str) -> DataFra
 
 # Star-schema export ---------------------------------------------------------------------------
 
-FACT_TABLES = ["fact_workout_sessions", "fact_workout_sets", "fact_exercise_feedback", "fact_meal_logs",
-               "fact_body_metrics"]
-
+#: The tables of the star schema with their column types; the first column is the key.
+STAR_SCHEMA = {
+    "dim_users": "user_id bigint, user_name string, sex string, age int, height_cm double, start_weight_kg double, "
+                 "start_bodyfat_pct double, training_age_yrs double, tdee_kcal int, goal_phase string, diet_preference string, "
+                 "preferred_split string",
+    "dim_dates": "date_id date, year int, month int, day int, week int, day_name string",
+    "dim_exercises": "exercise_id bigint, exercise_name string, muscle_group string, base_rating double",
+    "dim_foods": "food_id bigint, food_name string, category string, " + ", ".join(f"{n} double" for n in NUTRIENTS),
+    "fact_workout_sessions": "session_id bigint, user_id bigint, session_date date, session_type string, duration_min int, "
+                             "completed int",
+    "fact_workout_sets": "set_id bigint, session_id bigint, exercise_id bigint, set_number int, reps int, load_kg double, "
+                         "rpe double, rest_sec int",
+    "fact_exercise_feedback": "feedback_id bigint, session_id bigint, exercise_id bigint, difficulty_1_10 double, "
+                              "mmc_1_10 double, discomfort_1_10 double",
+    "fact_meal_logs": "meal_log_id bigint, user_id bigint, meal_date date, meal_name string, food_id bigint, grams double",
+    "fact_body_metrics": "metric_id bigint, user_id bigint, metric_date date, weight_kg double, waist_cm double, "
+                         "bodyfat_est_pct double",
+}
+
+FACT_TABLES = [name for name in STAR_SCHEMA if name.startswith("fact_")]
+
+#: Columns of the fact tables that refer to a key, and that key's table.
+REFERENCES = {
+    "user_id": "dim_users", "food_id": "dim_foods", "exercise_id": "dim_exercises", "session_id": "fact_workout_sessions",
+    "meal_date": "dim_dates", "metric_date": "dim_dates", "session_date": "dim_dates",
+}
 
 #: Values come back as they were: edge spaces stay, and quotes are doubled as CSV readers expect.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Quoted line breaks keep a file from being split, so large tables are written as many files.
+ROWS_A_FILE = 2_000_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """One CSV folder with a header row and no index column, columns in the frame's order."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_A_FILE).csv(path)
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A CSV folder as written by ``write_csv``, with declared types. Empty fields are NULL; a value that does not fit
+    its type, or another header, is an error rather than a NULL."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST", enforceSchema=False).csv(path)
+
+
+def write_star_schema(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the nine tables as CSV folders named after them."""
+    built = {"dim_dates": build_date_dimension(spark, data_dir), "dim_foods": food_dimension(spark, data_dir),
+             "dim_exercises": exercise_dimension(spark, data_dir).drop("muscle_group_norm")}
+    for name in STAR_SCHEMA:
+        write_csv(built[name] if name in built else scan_table(spark, data_dir, name), f"{out_dir}/{name}")
 
 
 def export_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,20 +188,45 @@ def export_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Row counts are read back from the written folders, so they report what was stored.
     """
-    out_dir = out_dir or new_snapshot_path(spark, "star_schema")
-    tables = {
-        "dim_users": scan_table(spark, data_dir, "dim_users"),
-        "dim_dates": build_date_dimension(spark, data_dir),
-        "dim_exercises": exercise_dimension(spark, data_dir).drop("muscle_group_norm"),
-        "dim_foods": food_dimension(spark, data_dir),
-    }
-    for t in FACT_TABLES:
-        tables[t] = scan_table(spark, data_dir, t)
-    counts = None
-    for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_csv(df, path)
-        c = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    out_dir = (out_dir or new_snapshot_path(spark, "star_schema")).rstrip("/")
+    write_star_schema(spark, data_dir, out_dir)
+    counts = [spark.read.options(**CSV_OPTIONS, multiLine=True).csv(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table_name"), "rows") for name in STAR_SCHEMA]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def check_star_schema(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, check_name, value``: rows, repeated keys and references without a match, zeros included.
+
+    References are counted per value before they meet the table they refer to, so a user with a large share of the
+    rows is one row by then. A NULL reference has no match.
+    """
+    checks = []
+    for name, table in tables.items():
+        key = table.columns[0]
+        rows, distinct = F.count(F.lit(1)), F.count_distinct(key)
+        checks.append(table.agg(rows.alias("rows"), (rows - distinct).alias(f"{key}_repeated")).unpivot(
+            [], ["rows", f"{key}_repeated"], "check_name", "value").select(F.lit(name).alias("table_name"), "check_name", "value"))
+        for column in table.columns:
+            target = REFERENCES.get(column)
+            if name not in FACT_TABLES or target in (None, name):
+                continue
+            known = tables[target]
+            lost = table.groupBy(column).agg(rows.alias("n")).join(
+                known.select(F.col(known.columns[0]).alias(column)), column, "left_anti")
+            checks.append(lost.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("value")).select(
+                F.lit(name).alias("table_name"), F.lit(f"{column}_unmatched").alias("check_name"), "value"))
+    return reduce(DataFrame.unionByName, checks)
+
+
+def load_star_schema(spark: SparkSession, data_dir: str, csv_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Load the nine CSV tables in ``csv_dir`` into typed tables under ``out_dir`` and report what is wrong with them.
+
+    Without ``csv_dir`` the tables of ``data_dir`` are exported first.
+    """
+    if csv_dir is None:
+        csv_dir = new_snapshot_path(spark, "star_schema")
+        write_star_schema(spark, data_dir, csv_dir)
+    out_dir = (out_dir or new_snapshot_path(spark, "star_tables")).rstrip("/")
+    return check_star_schema({name: materialize(read_typed_csv(spark, f"{csv_dir.rstrip('/')}/{name}", schema), name, f"{out_dir}/{name}")
+                              for name, schema in STAR_SCHEMA.items()})

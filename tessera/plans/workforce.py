@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import byte_length, ci_ai, text_equals
@@ -184,17 +184,22 @@ FROM employee_demographics
 """
 
 
-def tiered_raise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pay after a tiered raise (+5% below 50,000, +7% above, NULL at exactly 50,000) and a 10%
-    Finance bonus, for payroll lines with a known department. Exact decimals."""
+def raised_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll lines of known departments with ``pay_increase``, the pay after the raise, and ``bonus``."""
     p = _departments(spark, data_dir).withColumnRenamed("department_id", "dept_id")
     s = _salary(spark, data_dir).join(p, "dept_id", "inner")
     sal = F.col("salary").cast("decimal(12,0)")
     raise_ = (F.when(F.col("salary") < 50000, sal * F.lit(Decimal("1.05")))
               .when(F.col("salary") > 50000, sal * F.lit(Decimal("1.07"))))
     bonus = F.when(F.lower("department_name") == "finance", sal * F.lit(Decimal("0.10")))
-    return s.select("employee_id", "first_name", "last_name", "salary", "department_name",
-                    raise_.cast("decimal(14,2)").alias("pay_increase"), bonus.cast("decimal(14,2)").alias("bonus"))
+    return s.withColumns({"pay_increase": raise_.cast("decimal(14,2)"), "bonus": bonus.cast("decimal(14,2)")})
+
+
+def tiered_raise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay after a tiered raise (+5% below 50,000, +7% above, NULL at exactly 50,000) and a 10%
+    Finance bonus, for payroll lines with a known department. Exact decimals."""
+    return raised_payroll(spark, data_dir).select(
+        "employee_id", "first_name", "last_name", "salary", "department_name", "pay_increase", "bonus")
 
 
 TIERED_RAISE_SQL = """
@@ -205,6 +210,31 @@ FROM employee_salary s JOIN departments p ON s.dept_id = p.department_id
 """
 
 
+def payroll_raise_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the tiered raise and the Finance bonus cost per department, to the cent. A line without a raise keeps its pay."""
+    def money(x: Column) -> Column:
+        return F.coalesce(F.sum(x), F.lit(0)).cast("decimal(20,2)")
+
+    costs = raised_payroll(spark, data_dir).groupBy(F.col("dept_id").alias("department_id")).agg(
+        F.min("department_name").alias("department_name"), F.count(F.lit(1)).alias("payroll_lines"),
+        F.coalesce(F.sum("salary"), F.lit(0)).alias("payroll_before"),
+        money(F.coalesce("pay_increase", "salary")).alias("payroll_after"), money(F.col("bonus")).alias("bonus_total"))
+    extra = F.col("payroll_after") - F.col("payroll_before") + F.col("bonus_total")
+    return costs.withColumn("extra_cost", extra.cast("decimal(20,2)"))
+
+
+PAYROLL_RAISE_IMPACT_SQL = """
+WITH r AS (SELECT s.dept_id, p.department_name, s.salary,
+                  CASE WHEN s.salary < 50000 THEN s.salary * 1.05 WHEN s.salary > 50000 THEN s.salary * 1.07 ELSE s.salary END AS after,
+                  CASE WHEN lower(p.department_name) = 'finance' THEN s.salary * 0.10 END AS bonus
+           FROM employee_salary s JOIN departments p ON s.dept_id = p.department_id),
+d AS (SELECT dept_id, min(department_name) AS department_name, count(*) AS n, coalesce(sum(salary), 0)::BIGINT AS before,
+             coalesce(sum(after), 0)::DECIMAL(20,2) AS after, coalesce(sum(bonus), 0)::DECIMAL(20,2) AS bonus FROM r GROUP BY dept_id)
+SELECT dept_id AS department_id, department_name, n AS payroll_lines, before AS payroll_before, after AS payroll_after,
+       bonus AS bonus_total, (after - before + bonus)::DECIMAL(20,2) AS extra_cost FROM d
+"""
+
+
 # ---------------------------------------------------------------- saved and parameterised queries
 
 def high_earners(spark: SparkSession, data_dir: str, threshold: int = 50000) -> DataFrame:

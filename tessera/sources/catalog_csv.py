@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One record: it ends at a line break outside quotes.
-RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"|")++'
-
 DELIMITERS = (",", ";", "\t")
 
 
@@ -60,13 +57,23 @@ def detect_delimiter(header: Column) -> Column:
     return F.when(best > 0, out).otherwise(F.lit(","))
 
 
+#: A quoted value. Its quotes count only at the edges of a field: one inside a plain value (``5" plate``) is a character.
+QUOTED = '"(?:[^"]++|"")*+"'
+
+
+def split_records(text: Column, delimiter: Column) -> Column:
+    """The non-empty records of a file. Line breaks inside quoted values belong to the value."""
+    field = F.concat(F.lit(f"(?:{QUOTED}(?="), delimiter, F.lit(r"|[\r\n]|\z)|[^\r\n"), delimiter, F.lit("]*+)"))
+    pattern = F.concat(F.lit(r"(?=[^\r\n])"), field, F.lit("(?:"), delimiter, field, F.lit(")*+"))
+    return F.regexp_extract_all(text, pattern, F.lit(0))
+
+
 def split_fields(record: Column, delimiter: Column) -> Column:
     """The values of one record; quoted ones without their quotes, doubled quotes as one, empty ones NULL."""
-    pattern = F.concat(delimiter, F.lit('("(?:[^"]++|"")*+"|[^'), delimiter, F.lit("]*+)"))
+    pattern = F.concat(delimiter, F.lit(f"({QUOTED}(?="), delimiter, F.lit(r"|\z)|[^"), delimiter, F.lit("]*+)"))
     return F.transform(
         F.regexp_extract_all(F.concat(delimiter, record), pattern, F.lit(1)),
-        lambda x: F.when(x.startswith('"') & x.endswith('"') & (F.length(x) > 1),
-                         F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')))
+        lambda x: F.when(x.rlike(rf"\A{QUOTED}\z"), F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')))
         .when(x != "", x))
 
 
@@ -82,9 +89,10 @@ def catalog_lines(files: DataFrame, prefix: str) -> DataFrame:
 
     Line breaks and delimiters inside quotes belong to the value; a header may have any number of fields.
     """
-    records = files.filter(F.col("path").startswith(prefix)).select(
-        "path", F.regexp_extract_all(decode_content(F.col("content")), F.lit(RECORD), F.lit(0)).alias("_records"))
-    first = records.withColumn("_header", F.get("_records", F.lit(0))).withColumn("_delim", detect_delimiter(F.col("_header")))
+    texts = files.filter(F.col("path").startswith(prefix)).select("path", decode_content(F.col("content")).alias("_text"))
+    known = texts.withColumn("_delim", detect_delimiter(F.regexp_extract("_text", r"[^\r\n]+", 0)))
+    first = known.select("path", "_delim", split_records(F.col("_text"), F.col("_delim")).alias("_records")).withColumn(
+        "_header", F.get("_records", F.lit(0)))
     lines = first.select("path", "_delim", F.transform(split_fields(F.col("_header"), F.col("_delim")), normalize_header)
                          .alias("header"), F.posexplode("_records").alias("line_no", "_record"))
     return lines.filter("line_no > 0").select(
