@@ -60,53 +60,57 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
 
 
 def prefix_runs(rows: DataFrame) -> DataFrame:
-    """Each row of ``tree, k1, k2`` once for the whole key, for three and for two minhashes: ``tree, k1, k2, depth``.
+    """Each row of ``tree, k1, k2`` once for two, three and four minhashes of its key, as ``depth`` and ``run``.
 
-    Rows equal in these four columns form a run: documents with that prefix in common.
+    Rows with equal ``run`` lie next to each other in the tree's sorted order: they have that prefix in common.
     """
     three = F.shiftright("k2", 32)  # the high half of k2 sorts first
-    keys = F.array(*[F.struct(F.lit(depth).alias("depth"), k2.cast("long").alias("k2"))
+    keys = F.array(*[F.struct(F.lit(depth).alias("depth"), F.xxhash64("tree", F.lit(depth), "k1", k2.cast("long")).alias("run"))
                      for depth, k2 in ((4, F.col("k2")), (3, three), (2, F.lit(0)))])
-    rest = [c for c in rows.columns if c != "k2"]
-    return rows.select(*rest, F.explode(keys).alias("key")).select(*rest, "key.depth", "key.k2")
+    return rows.select(*[c for c in rows.columns if c not in ("tree", "k1", "k2")], F.inline(keys))
 
 
-def typical_partners(rows: DataFrame) -> DataFrame:
-    """Candidate pairs ``a, b`` from the prefixes of all trees.
+def typical_partners(rows: DataFrame, partners: int = 2) -> DataFrame:
+    """Candidate pairs ``a, b`` from the sorted orders of all trees.
 
-    ``rows`` has ``tree, k1, k2, typical, doc_id``. At every depth from the whole key up to two minhashes, each
-    document is paired with the most typical one of all that share its prefix, so crowded regions are told
-    apart at greater depth and pairs grow with the rows, never with their square. The most typical ones
-    are found by a grouped aggregate, so it does not matter how the rows are spread over tasks.
+    ``rows`` has ``tree, k1, k2, typical, doc_id``. In each tree a document's neighbours are those with the longest
+    prefix in common, and the most typical of each run speaks for it: in a crowded region that run is long, and so
+    deep and local, elsewhere short. A document is paired with the ``partners`` it meets most and deepest.
+    Runs are found by a grouped aggregate rather than by scanning a sorted table, so one that spreads over many
+    tasks still meets, and pairs grow with the rows, never with their square.
     """
-    run = ["tree", "depth", "k1", "k2"]
     # One number to order by, with the id's hash to settle ties, keeps the aggregate in a hash table.
     rank = F.shiftleft((F.col("typical") * 1024).cast("long"), 40) + F.shiftrightunsigned(F.xxhash64("doc_id"), 24)
     members = prefix_runs(rows.select("tree", "k1", "k2", "doc_id", rank.alias("rank")))
-    heads = members.groupBy(run).agg(F.max_by("doc_id", "rank").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = members.join(heads.drop("n"), run).where("doc_id <> head")
+    heads = materialize(members.groupBy("run").agg(F.max_by("doc_id", "rank").alias("head"), F.count(F.lit(1)).alias("n")).where(
+        "n > 1").drop("n"), "prefix-heads")
+    met = members.join(heads, "run").where("doc_id <> head").groupBy("doc_id", "head").agg(F.sum("depth").alias("met"))
+    best = met.groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("met", "head")), asc=False), 1, partners).alias("best"))
+    found = best.select("doc_id", F.explode("best.head").alias("head"))
     return found.select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
 
 
 def rare_shingles(whole: DataFrame, percent: int) -> DataFrame:
-    """The rarest shingles of each set, at least one of which any two similar sets share.
+    """The shingles of each set through which it can be similar to a set of another group.
 
-    Returns ``doc_id, n_shingles, shingle`` and ``rest``, how many shingles of the set stand from this one on.
+    ``whole`` has ``doc_id, shingles, component``. Returns ``doc_id, n_shingles, component, shingle`` and ``rest``, how many
+    shingles of the set stand from this one on.
 
-    Sets with ``percent`` percent in common cannot differ in more than the rest of either. So in one order of all
-    shingles, from rare to frequent, they meet before that many and one more have passed. A text that many
-    documents hold comes last in that order and brings together only those that differ in little else.
+    Sets with ``percent`` percent in common cannot differ in more than the rest of either. So in any one order of all
+    shingles they meet before that many and one more have passed. Here shingles that only one group holds come first:
+    they take their places and meet nothing, so they are counted but not moved. The others follow from rare to
+    frequent. A text that many groups hold comes last and brings together only those that differ in little else.
     """
-    n = F.size("shingles")
-    places = whole.select("doc_id", n.alias("n_shingles"), F.explode("shingles").alias("shingle"))
-    shared = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ranked = places.join(shared, "shingle").groupBy("doc_id", "n_shingles").agg(
+    places = whole.select("doc_id", F.size("shingles").alias("n_shingles"), "component", F.explode("shingles").alias("shingle"))
+    shared = materialize(places.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where(
+        "least <> most").select("shingle", "n"), "shared-shingles")
+    ranked = places.join(shared, "shingle").groupBy("doc_id", "n_shingles", "component").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
-    # Shingles of one document only come first; they take their places and meet nothing.
     first = F.expr(f"n_shingles - cast(ceil(n_shingles * {percent} / 100) as int) + 1 - (n_shingles - size(ranked))")
-    return ranked.select("doc_id", "n_shingles", F.size("ranked").alias("size"), F.posexplode(
+    return ranked.select("doc_id", "n_shingles", "component", F.size("ranked").alias("size"), F.posexplode(
         F.slice("ranked", 1, F.greatest(first, F.lit(0)))).alias("at", "x")).select(
-        "doc_id", "n_shingles", "x.shingle", (F.col("size") - F.col("at")).alias("rest"))
+        "doc_id", "n_shingles", "component", "x.shingle", (F.col("size") - F.col("at")).alias("rest"))
 
 
 def partners_across_groups(rows: DataFrame, percent: int) -> DataFrame:
@@ -190,9 +194,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     document). Ids should be unique.
 
     Equal sets collapse to their smallest id before anything is compared. Each document is first compared
-    with the most typical ones around it, then with all of other groups that share one
-    of its rarest shingles, which leaves out no link. Texts are read again only for documents with a candidate
-    partner.
+    with the most typical ones around it, then with all of other groups that share one of its rarest shingles,
+    which leaves out no link. Texts are read again only for documents with a candidate partner: see
+    ``recurring`` for the chance, one in ten million at the threshold, to miss one.
     """
     docs = id_and_text(docs, id_col, text_col)
     signed = materialize(signatures(docs, words), "signatures")
@@ -204,10 +208,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     whole = materialize(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), words), "shingle-sets")
     components = connected_components(confirmed(pairs, whole, percent).select("a", "b"))
-    rare = rare_shingles(whole, percent)
-    grouped = materialize(rare.join(components, rare["doc_id"] == components["node"], "left").select(
-        "shingle", "doc_id", "n_shingles", "rest", F.coalesce("component", "doc_id").alias("component")), "rare-shingles")
-    between = confirmed(materialize(partners_across_groups(grouped, percent), "partners"), whole, percent)
+    grouped = whole.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    rare = materialize(rare_shingles(grouped, percent), "rare-shingles")
+    between = confirmed(materialize(partners_across_groups(rare, percent), "partners"), whole, percent)
     merged = connected_components(between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
     groups = firsts.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("node")).join(

@@ -80,8 +80,8 @@ def test_all_partners_meet_only_across_groups(spark):
 def test_pairs_inside_a_common_text_meet_each_other_only(spark):
     # 60 shingles in all sets, 20 more in both sets of a pair, 5 in one set only
     sets = [(i, [*range(60), *range(1000 + i // 2 * 20, 1020 + i // 2 * 20), *range(9000 + i * 5, 9005 + i * 5)]) for i in range(40)]
-    rare = rare_shingles(spark.createDataFrame(sets, "doc_id long, shingles array<long>"), 75)
-    found = partners_across_groups(rare.withColumn("component", F.col("doc_id")), 75).select("a", "b")
+    whole = spark.createDataFrame(sets, "doc_id long, shingles array<long>").withColumn("component", F.col("doc_id"))
+    found = partners_across_groups(rare_shingles(whole, 75), 75).select("a", "b")
     assert {tuple(r) for r in found.collect()} == {(i, i + 1) for i in range(0, 40, 2)}
 
 
