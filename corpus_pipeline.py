@@ -19,9 +19,13 @@ from tessera.sources.tables import scan_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that read like none of the corpus languages; ``lang`` becomes the recognised language."""
-    known = identify_languages(docs, ~held_out()).where(~F.col("rejected")).select("doc_id", "lang_pred")
-    return docs.join(known, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Drop documents that read like none of the corpus languages; ``lang`` becomes the recognised language.
+
+    Rows with one id share their fate. The decisions are stored before they meet the texts, so that Spark can see
+    how few bytes they are and leave the texts where they lie.
+    """
+    known = identify_languages(docs, ~held_out()).where(~F.col("rejected")).groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred"))
+    return docs.join(materialize(known, "languages"), "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,7 +39,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = materialize(near_duplicates(docs).where("kept").select("doc_id"), "distinct-documents")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
