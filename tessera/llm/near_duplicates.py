@@ -60,22 +60,22 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
 
 
 def prefix_runs(rows: DataFrame) -> DataFrame:
-    """Each row of ``tree, k1, k2`` once for two, three and four minhashes of its key, as ``depth`` and ``run``.
+    """Each row of ``tree, k1, k2`` once for two, three and four minhashes of its key, as ``run``.
 
     Rows with equal ``run`` lie next to each other in the tree's sorted order: they have that prefix in common.
     """
     three = F.shiftright("k2", 32)  # the high half of k2 sorts first
-    keys = F.array(*[F.struct(F.lit(depth).alias("depth"), F.xxhash64("tree", F.lit(depth), "k1", k2.cast("long")).alias("run"))
+    keys = F.array(*[F.xxhash64("tree", F.lit(depth), "k1", k2.cast("long"))
                      for depth, k2 in ((4, F.col("k2")), (3, three), (2, F.lit(0)))])
-    return rows.select(*[c for c in rows.columns if c not in ("tree", "k1", "k2")], F.inline(keys))
+    return rows.select(*[c for c in rows.columns if c not in ("tree", "k1", "k2")], F.explode(keys).alias("run"))
 
 
-def typical_partners(rows: DataFrame, partners: int = 2) -> DataFrame:
+def typical_partners(rows: DataFrame) -> DataFrame:
     """Candidate pairs ``a, b`` from the sorted orders of all trees.
 
-    ``rows`` has ``tree, k1, k2, typical, doc_id``. In each tree a document's neighbours are those with the longest
-    prefix in common, and the most typical of each run speaks for it: in a crowded region that run is long, and so
-    deep and local, elsewhere short. A document is paired with the ``partners`` it meets most and deepest.
+    ``rows`` has ``tree, k1, k2, typical, doc_id``. In each tree a document's neighbours are those with a long prefix in
+    common, from two minhashes up to the whole key. Of each such run the most typical one speaks for it: in a
+    crowded region there are deep and local runs besides the wide one, each with its own.
     Runs are found by a grouped aggregate rather than by scanning a sorted table, so one that spreads over many
     tasks still meets, and pairs grow with the rows, never with their square.
     """
@@ -84,9 +84,7 @@ def typical_partners(rows: DataFrame, partners: int = 2) -> DataFrame:
     members = prefix_runs(rows.select("tree", "k1", "k2", "doc_id", rank.alias("rank")))
     heads = materialize(members.groupBy("run").agg(F.max_by("doc_id", "rank").alias("head"), F.count(F.lit(1)).alias("n")).where(
         "n > 1").drop("n"), "prefix-heads")
-    met = members.join(heads, "run").where("doc_id <> head").groupBy("doc_id", "head").agg(F.sum("depth").alias("met"))
-    best = met.groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("met", "head")), asc=False), 1, partners).alias("best"))
-    found = best.select("doc_id", F.explode("best.head").alias("head"))
+    found = members.join(heads, "run").where("doc_id <> head")
     return found.select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
 
 
@@ -205,7 +203,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     firsts = materialize(sets.select("digest", "first.*"), "distinct-sets")
     likely = materialize(recurring(firsts), "recurring-sets")
     pairs = materialize(typical_partners(tree_keys(likely)), "candidate-pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # Stored, so that Spark sees how few bytes the ids are and leaves the texts where they lie.
+    wanted = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "wanted-ids")
     whole = materialize(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), words), "shingle-sets")
     components = connected_components(confirmed(pairs, whole, percent).select("a", "b"))
     grouped = whole.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
