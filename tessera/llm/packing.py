@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +17,21 @@ from tessera.llm.documents import id_and_text
 from tessera.sources.storage import materialize
 from tessera.sources.tables import scan_table
 
-CACHED_WORDS = 250_000
-WORDS_A_CALL = 16
+CACHED_BYTES = 120 << 20
+ENTRY_BYTES = 200
+WORDS_A_CALL = 32
 GROUP_ROWS = 50_000
 
 
+# A mark that ends a word and stands alone: the tokenizer makes it a run of its own.
+_CLOSING_MARK = re.compile(r"[.,;:!?](?<=[^\W_].)(?= )")
+
+
 class WordTokenizer:
-    """Ids of whole texts by a tokenizer that drops white space and never looks across it.
+    """Ids of whole texts by a tokenizer that drops white space, ignores case and never looks across words.
 
-    Each distinct word is encoded once and kept while it is in use: a full generation of words
-    replaces the one before, from which words still met are taken over.
+    Each distinct word is encoded once and kept while it is in use: when the words held exceed
+    ``CACHED_BYTES``, they make way for a new generation, which takes over those still met.
     """
 
     def __init__(self, path: str):
@@ -37,52 +44,48 @@ class WordTokenizer:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").replace("\t", " ").split(" ")
-        known = self.words
-        new = {w for w in words if w not in known}
+        words = self._split(text)
+        new = set(words).difference(self.words)
         if new:
-            if len(known) > CACHED_WORDS:
-                self.words, self.older, new = {"": b""}, known, {*words} - {""}
+            if self.held > CACHED_BYTES:
+                self.words, self.older, self.held = {"": b""}, self.words, 0
+                new = {*words} - {""}
             self._learn(new)
-        return b"".join([self.words[w] for w in words])
+        return b"".join(map(self.words.__getitem__, words))
+
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        """Words in as few spellings as the tokenizer's result allows."""
+        text = text.replace("\n", " ").replace("\t", " ") + " "
+        if "<|" not in text:  # special tokens do heed case
+            lower = text.encode().lower().decode()
+            # Some small letters merge with a following accent where their capitals do not, and the other way round.
+            if lower.isascii() or (is_normalized("NFC", text) and is_normalized("NFC", lower)):
+                text = lower
+        return _CLOSING_MARK.sub(r" \g<0>", text).split(" ")
 
     def _learn(self, words: set[str]) -> None:
-        stems, new = {}, []
-        for word in words:
-            ids = self.older.get(word)
-            if ids is not None:
-                self.words[word] = ids
-                continue
-            # Punctuation after letters is a token run of its own, and ASCII case does not count.
-            stem = word.rstrip(".,;:!?#*$%&|")
-            if stem.isalpha() and stem.isascii():
-                stem, tail = stem.lower(), word[len(stem):]
-            elif stem.isalpha():
-                tail = word[len(stem):]
-            else:
-                stem, tail = word, ""
-            stems[word] = stem, tail
-            new += [x for x in (stem, tail) if x not in self.words and x not in self.older]
-        new = dict.fromkeys(new)
-        # Runs of letters or of punctuation are one word each to the tokenizer, so many share a call.
-        plain = [x for x in new if x.lower().isalpha() or (x.isascii() and x.isprintable() and not any(
-            c.isalnum() or c in "'<" for c in x))]
+        known = {w: self.older[w] for w in words if w in self.older}
+        new = words.difference(known)
+        # A run of letters is one word to the tokenizer, so many share a call.
+        plain = [w for w in new if w.lower().isalpha()]
         lines = [plain[i:i + WORDS_A_CALL] for i in range(0, len(plain), WORDS_A_CALL)]
         encoded = self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)
         for line, ids in zip(lines, encoded):
             ids = np.array(ids.ids, "<u4")
             data, start = ids.tobytes(), 0
             for word, end in zip(line, (np.flatnonzero(self.ends_word[ids]) * 4 + 4).tolist(), strict=True):
-                self.words[word] = data[start:end]
+                known[word] = data[start:end]
                 start = end
-        others = list(new.keys() - set(plain))
+        others = list(new.difference(plain))
         for word, ids in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.words[word] = np.array(ids.ids, "<u4").tobytes()
-        for word, parts in stems.items():
-            self.words[word] = b"".join([self.words[x] if x in self.words else self.older[x] for x in parts])
+            known[word] = np.array(ids.ids, "<u4").tobytes()
+        self.words.update(known)
+        self.held += sum(map(len, known)) + sum(map(len, known.values())) + ENTRY_BYTES * len(known)
 
 
 _tokenizers: dict[str, WordTokenizer] = {}

@@ -163,7 +163,8 @@ def test_shards_are_equal_and_repeatable(docs, empty):
 def test_packing(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = WordTokenizer(path)
-    for text in ("Don't <|endoftext|> STOP.", "É ñ́ İx  12,3.4 ab12 #%% '' 中文。", "\x1c \x85\xa0z"):
+    for text in ("Don't <|endoftext|> STOP.", "É ñ́ İx  12,3.4 ab12 #%% '' 中文。", "\x1c \x85\xa0z", "J\u030ca H\u0331. I\u0307, \u0130\u0331",
+                 "x_. _., a... b?! 'S. d'LL, 3. \u00b2; end.", "<|ENDOFTEXT|>. X<|endoftext|>."):
         assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
     rows = pack_sequences(tokenize_documents(docs, path, 256), 256).toPandas().sort_values(["sequence_id", "offset"])
     own = rows.groupby("sequence_id").length
