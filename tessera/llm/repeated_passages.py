@@ -2,7 +2,7 @@
 
 Every string of ``LENGTH`` bytes owns one anchor: the place of its least hashed ``SEED``-byte string. Equal
 strings have equal anchors, so only suffixes that start at anchors need sorting, about one byte in 39,
-and only those whose seed occurs twice.
+and only those whose seed occurs in different surroundings. Of equal surroundings the earliest stands for all.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.documents import _INVERSES, _POWERS, id_and_text, mix, text_slices
@@ -23,13 +24,18 @@ SEED = 24
 OFFSETS = LENGTH - SEED + 1
 SHALLOW = 32
 CHUNK_ROWS = 100_000
+BATCH_ANCHORS = 500_000
+HOT_CONTEXTS = 20_000
 
 _CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE_BITS = np.uint64(21)
 
 
 def _anchors(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """``hash, at, first, last``: anchors and the starts of the first and last string that each one owns."""
+    """``row, seed, context, at, first, last``: anchors and the starts of the first and last string that each one owns.
+
+    ``seed`` is the hash at the anchor, ``context`` that of all bytes of its strings and of the anchor's place there.
+    """
     step = len(_POWERS) - LENGTH
     for low in range(0, len(data) - LENGTH + 1, step):
         part = data[low:low + step + LENGTH - 1]
@@ -51,27 +57,54 @@ def _anchors(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray,
         if len(at):
             new = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1]) | (row[1:] != row[:-1]))))
             end = np.concatenate((new[1:], [len(at)])) - 1
-            own = bounds[row[new]] - low
-            yield row[new], hashes[at[new]].view(np.int64), at[new] - own, start[new] - own, start[end] - own
+            own, at, first, last = bounds[row[new]] - low, at[new], start[new], start[end]
+            place = ((at - first) << 7 | at - last).astype(np.uint64)
+            context = mix((sums[last + LENGTH] - sums[first]) * _INVERSES[first] + mix(place + np.uint64(1)))
+            yield row[new], hashes[at].view(np.int64), context.view(np.int64), at - own, first - own, last - own
 
 
 def anchor_rows(docs: DataFrame) -> DataFrame:
-    """All anchors of all documents: ``doc_id, seed, place``.
+    """The anchors of all documents: ``doc_id, seed, context, place``.
 
     ``place`` packs the anchor's byte with how far before it the first and the last string start, since
-    there is one such row for every 39 bytes of text.
+    there is one such row for every 39 bytes of text. Of anchors with equal surroundings in one batch, all but the
+    earliest repeat it as a whole. They leave as joined passages without a context, whose place packs start and stop
+    and whose seed only spreads them, so a passage that most documents share meets itself once per batch.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    def combine(ids: pa.Array, parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        row, seed, context, at, first, last = (np.concatenate(c) for c in zip(*parts))
+        rank = np.empty(len(ids), np.int64)
+        rank[pc.sort_indices(ids).to_numpy()] = np.arange(len(ids))
+        order = np.lexsort((at, rank[row], context, seed))
+        again = np.zeros(len(order), bool)
+        again[order[1:]] = (seed[order][1:] == seed[order][:-1]) & (context[order][1:] == context[order][:-1])
+        new = ~again
+        yield pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(row[new])), pa.array(seed[new]), pa.array(context[new]),
+             pa.array((at << 14 | at - first << 7 | at - last)[new])], ["doc_id", "seed", "context", "place"])
+        row, first, stop = row[again], first[again], last[again] + LENGTH
+        if len(row):
+            begin = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (first[1:] > stop[:-1]))))
+            end = np.concatenate((begin[1:], [len(row)])) - 1
+            place = first[begin] << 32 | stop[end]
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(row[begin])), pa.array(mix((place + row[begin]).astype(np.uint64)).view(np.int64)),
+                 pa.nulls(len(begin), pa.int64()), pa.array(place)], ["doc_id", "seed", "context", "place"])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held: list[tuple[np.ndarray, ...]] = []
             for begin, bounds, data in text_slices(batch.column(1)):
-                for row, seed, at, first, last in _anchors(data, bounds):
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(row + begin)), pa.array(seed), pa.array(at << 14 | at - first << 7 | at - last)],
-                        ["doc_id", "seed", "place"])
+                held += [(row + begin, *rest) for row, *rest in _anchors(data, bounds)]
+                if sum(len(part[0]) for part in held) >= BATCH_ANCHORS:
+                    yield from combine(batch.column(0), held)
+                    held = []
+            if held:
+                yield from combine(batch.column(0), held)
 
-    return docs.mapInArrow(run, f"doc_id {id_type}, seed long, place long")
+    return docs.mapInArrow(run, f"doc_id {id_type}, seed long, context long, place long")
 
 
 def _blind_trie(strings: list[bytes], members: list[int], out: list[int]) -> None:
@@ -145,21 +178,54 @@ def repeated_strings(contexts: list[bytes], anchor: np.ndarray, last: np.ndarray
     return seen
 
 
+def _judged_anchors(docs: DataFrame) -> DataFrame:
+    """Anchors that repeat something, or may: ``doc_id, seed, start, stop, at, contexts``.
+
+    Where ``contexts`` is null, the bytes from ``start`` to ``stop`` occurred earlier. Otherwise the anchor is the
+    first with its surroundings, and its seed has that many different ones, whose texts must be compared.
+    """
+    same = Window.partitionBy("seed", "context").orderBy("doc_id", "place")
+    place = F.col("place")
+    at = F.shiftright(place, 14)
+    rows = anchor_rows(docs).repartition("seed").withColumn("first", F.col("context").isNotNull() & (F.row_number().over(same) == 1))
+    rows = rows.withColumn("contexts", F.count_if("first").over(Window.partitionBy("seed"))).where("not first or contexts > 1")
+    known = F.col("context").isNull()
+    return rows.select(
+        "doc_id", "seed",
+        F.when(known, F.shiftright(place, 32)).otherwise(at - F.shiftright(place, 7).bitwiseAND(F.lit(127))).alias("start"),
+        F.when(known, place.bitwiseAND(F.lit(0xFFFFFFFF))).otherwise(at - place.bitwiseAND(F.lit(127)) + LENGTH).alias("stop"),
+        at.alias("at"), F.when(F.col("first"), F.col("contexts")).alias("contexts"))
+
+
+def _pieces() -> Column:
+    """The strings of anchor ``a`` in groups by their distance to it: ``low`` and ``high``, the group's bounds.
+
+    All strings of a group share the bytes between its outermost ones, so these can part the work on a seed.
+    A seed with very many surroundings has a group for each distance: there the shared bytes are the whole string, and
+    one context is all that a task must remember.
+    """
+    width = F.when(F.col("a.contexts") > HOT_CONTEXTS, 1).otherwise(-(-OFFSETS // 2))
+    groups = F.transform(F.sequence(F.lit(0), F.lit(OFFSETS - 1), width),
+                         lambda low: F.struct(low.alias("low"), F.least(low + width - 1, F.lit(OFFSETS - 1)).alias("high")))
+    nearest, farthest = F.col("a.at") - F.col("a.stop") + LENGTH, F.col("a.at") - F.col("a.start")
+    return F.filter(groups, lambda g: (g["low"] <= farthest) & (g["high"] >= nearest))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Bytes covered by a 100-byte string that starts earlier in the corpus: ``doc_id, start, stop``, overlapping."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    anchors = materialize(anchor_rows(docs), "anchors")
-    twice = anchors.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
-    places = anchors.join(twice, "seed", "left_semi").groupBy("doc_id").agg(
-        F.collect_list(F.struct("seed", "place")).alias("anchors"))
-    at, place = F.shiftright("a.place", 14), F.col("a.place")
+    judged = materialize(_judged_anchors(docs), "anchors")
+    places = judged.where("contexts is not null").groupBy("doc_id").agg(
+        F.collect_list(F.struct("seed", "start", "stop", "at", "contexts")).alias("anchors"))
     # Outer, like the join that removes the spans, so that both share one shuffle of the texts.
-    contexts = docs.join(places, "doc_id", "left").select("doc_id", "text", F.explode_outer("anchors").alias("a")).where(
-        "a.seed is not null").select(
-        "doc_id", "text", "a.seed", at.alias("at"), (at - F.shiftright(place, 7).bitwiseAND(F.lit(127))).alias("first"),
-        (at - place.bitwiseAND(F.lit(127))).alias("last")).select(
-        "doc_id", "seed", "at", "first", "last", F.substring(
-            F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + LENGTH).alias("context"))
+    anchored = docs.join(places, "doc_id", "left").select(
+        "doc_id", F.col("text").cast("binary").alias("text"), F.explode_outer("anchors").alias("a")).where("a.seed is not null")
+    at, low, high = F.col("a.at"), F.col("g.low"), F.col("g.high")
+    first, last = F.greatest("a.start", at - high), F.least(F.col("a.stop") - LENGTH, at - low)
+    contexts = anchored.select("doc_id", "text", "a", F.explode(_pieces()).alias("g")).select(
+        "doc_id", F.xxhash64("a.seed", low, F.substring("text", at - low + 1, low - high + LENGTH)).alias("seed"),
+        at.alias("at"), first.alias("first"), last.alias("last"),
+        F.substring("text", first + 1, last - first + LENGTH).alias("context"))
 
     def spans(table: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
         at, first, last = (table.column(c).to_numpy() for c in ("at", "first", "last"))
@@ -186,8 +252,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield spans(pa.Table.from_batches(held))[0]
 
-    return contexts.repartition("seed").sortWithinPartitions("seed", "doc_id", "at").mapInArrow(
+    compared = contexts.repartition("seed").sortWithinPartitions("seed", "doc_id", "at").mapInArrow(
         run, f"doc_id {id_type}, start long, stop long")
+    return judged.where("contexts is null").select("doc_id", "start", "stop").unionByName(compared)
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

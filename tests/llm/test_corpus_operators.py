@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_boilerplate, drop_near_duplicates
+from tessera.llm import repeated_passages
 from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.frequent_lines import LineIndex, drop_frequent_lines
 from tessera.llm.language import identify_languages
@@ -129,9 +130,9 @@ def test_line_index_finds_members_only():
     assert not index.document_counts(keys + np.uint64(1), keys).any()
 
 
-def test_repeated_passages_match_brute_force(docs, empty):
-    seen = set()
-    got = {r.doc_id: r for r in drop_repeated_passages(docs).collect()}
+def bytes_left(docs):
+    """What removal of repeated 100-byte strings leaves of each text, string by string."""
+    seen, left = set(), {}
     for row in docs.orderBy("doc_id").collect():
         data = (row.text or "").encode()
         gone = np.zeros(len(data), bool)
@@ -139,11 +140,29 @@ def test_repeated_passages_match_brute_force(docs, empty):
             if data[i:i + 100] in seen:
                 gone[i:i + 100] = True
             seen.add(data[i:i + 100])
-        assert got[row.doc_id].kept == bytes(np.frombuffer(data, np.uint8)[~gone])
+        left[row.doc_id] = bytes(np.frombuffer(data, np.uint8)[~gone])
+    return left
+
+
+def test_repeated_passages_match_brute_force(docs, empty):
+    got = {r.doc_id: r for r in drop_repeated_passages(docs).collect()}
+    assert {i: r.kept for i, r in got.items()} == bytes_left(docs)
     assert got[4].n_removed == got[4].n_bytes and got[3].n_removed == 0
     assert drop_repeated_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("hot", [20_000, 5])
+def test_phrases_in_many_surroundings_match_brute_force(spark, monkeypatch, hot):
+    monkeypatch.setattr(repeated_passages, "HOT_CONTEXTS", hot)
+    monkeypatch.setattr(repeated_passages, "CHUNK_ROWS", 50)
+    rng = random.Random(4)
+    phrases = [words(40, i)[:n] for i, n in enumerate((70, 95, 99, 100, 120, 180))]
+    rows = [(i, "".join(words(rng.randrange(1, 15), rng.random()) + rng.choice(phrases) for _ in range(5))) for i in range(200)]
+    rng.shuffle(rows)
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    assert {r.doc_id: r.kept for r in drop_repeated_passages(table).collect()} == bytes_left(table)
+
+
 def test_benchmark_passages_count_in_any_order(spark, docs):
     text = words(300, 2).split()
     items = [(1, " ".join(text[100:130])), (2, " ".join(text[60:80] + text[10:30])), (3, words(30, 99)), (4, None), (5, "one two")]
