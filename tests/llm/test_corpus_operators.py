@@ -5,6 +5,7 @@ All texts are made up for these tests.
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from tessera.llm import repeated_passages
 from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.frequent_lines import LineIndex, drop_frequent_lines
 from tessera.llm.language import identify_languages
-from tessera.llm.licenses import find_licenses
+from tessera.llm.licenses import TEMPLATES, find_licenses
 from tessera.llm.near_duplicates import near_duplicates, partners_across_groups, rare_shingles, typical_partners
 from tessera.llm.packing import WordTokenizer, best_fit, pack_sequences, tokenize_documents
 from tessera.llm.quality_rules import apply_quality_rules, binomial_tail
@@ -231,6 +232,24 @@ def test_small_sites_follow_their_prior(spark):
 
 
 def test_licenses(spark, empty):
-    docs = spark.createDataFrame([(1, "x\nreleased under the MIT  license"), (2, None), (3, ""), (4, words(50, 1))], "doc_id int, text string")
-    assert [tuple(r) for r in find_licenses(docs).collect()] == [(1, 1, "MIT", 1.0)]
+    mit = next(text for name, text in TEMPLATES if text.startswith("Permission is hereby"))
+    mozilla = next(text for name, text in TEMPLATES if name == "MPL-2.0")
+    texts = ["x\nreleased under the MIT  license", None, "", words(50, 1), textwrap.fill(mit, 60), "(c) 2020 Someone. All rights reserved.",
+             "# " + textwrap.fill(mozilla, 70).replace("\n", "\n# "), "The tool, released under the MIT License, reads tables and writes them.",
+             f"{mit}\n\n{mit}", "All rights of the software are reserved by law", "license", "..."]
+    got = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id", "first_word").collect()
+    assert [(r.doc_id, r.license) for r in got] == [
+        (0, "MIT"), (4, "MIT"), (5, "all rights reserved"), (6, "MPL-2.0"), (7, "MIT"), (8, "MIT"), (8, "MIT")]
+    assert all(r.dice == 1 for r in got) and [r.first_word for r in got[:3]] == [1, 0, 3]
     assert find_licenses(empty).count() == 0
+
+
+def test_every_license_template_finds_itself(spark):
+    """Whole templates amid other words, with one word in twenty replaced in long ones."""
+    rows = []
+    for i, (_, text) in enumerate(TEMPLATES):
+        own = text.split()
+        own[9::20] = ["changed"] * len(own[9::20])
+        rows.append((i, f"{words(30, i)} {' '.join(own)} {words(30, i + 99)}"))
+    got = {r.doc_id: r.license for r in find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(TEMPLATES)}
