@@ -90,7 +90,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     along = Window.partitionBy("doc_id", "template").orderBy("place")
     ahead, around = along.rangeBetween(0, unit), along.rangeBetween(-unit // 2, unit // 2)
     common = F.size(F.collect_set("pair").over(ahead))
-    passages = hits.withColumn("place", F.floor(F.col("at") * unit / F.greatest("reach", F.lit(1)))).select(
+    passages = hits.withColumn("place", F.floor(F.col("at").cast("long") * unit / F.greatest("reach", F.lit(1)))).select(
         "doc_id", "template", "license", "n_pairs", "place", "at", common.alias("common"),
         F.max("at").over(ahead).alias("last"), F.count("pair").over(ahead).alias("n_hits"))
     own_pairs = F.col("last") - F.col("at") + 1 - F.col("n_hits") + F.col("common")

@@ -236,10 +236,11 @@ def test_licenses(spark, empty):
     mozilla = next(text for name, text in TEMPLATES if name == "MPL-2.0")
     texts = ["x\nreleased under the MIT  license", None, "", words(50, 1), textwrap.fill(mit, 60), "(c) 2020 Someone. All rights reserved.",
              "# " + textwrap.fill(mozilla, 70).replace("\n", "\n# "), "The tool, released under the MIT License, reads tables and writes them.",
-             f"{mit}\n\n{mit}", "All rights of the software are reserved by law", "license", "..."]
+             f"{mit}\n\n{mit}", "All rights of the software are reserved by law", "license", "...",
+             words(5000, 6) + " Licensed under the MIT License."]
     got = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id", "first_word").collect()
     assert [(r.doc_id, r.license) for r in got] == [
-        (0, "MIT"), (4, "MIT"), (5, "all rights reserved"), (6, "MPL-2.0"), (7, "MIT"), (8, "MIT"), (8, "MIT")]
+        (0, "MIT"), (4, "MIT"), (5, "all rights reserved"), (6, "MPL-2.0"), (7, "MIT"), (8, "MIT"), (8, "MIT"), (12, "MIT")]
     assert all(r.dice == 1 for r in got) and [r.first_word for r in got[:3]] == [1, 0, 3]
     assert find_licenses(empty).count() == 0
 
