@@ -9,14 +9,17 @@ seed and row keys), so they reproduce exactly on any cluster and partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import clip, logistic, seeded_uniform, softmax_stage
 from tessera.operators.aggregates import fixed_aggregate, value_shares
 from tessera.operators.balance import Balance, bounded_balances
-from tessera.operators.relational import join_spread, spread_by
-from tessera.operators.sampling import assign_category, smallest_k, weighted_sample_keys
+from tessera.operators.relational import spread_by
+from tessera.operators.sampling import assign_category, bernoulli_sample, leading_candidates, smallest_k, weighted_sample_keys
 from tessera.plans.calendar import fact_date_span
 from tessera.plans.catalogs import exercise_dimension, food_dimension
 from tessera.plans.nutrition import daily_nutrients, meal_rows, nutrition_targets
@@ -95,8 +98,9 @@ SELECT goal_phase, avg(start_bodyfat_pct) AS mean_bodyfat_pct FROM dim_users WHE
 
 # ---------------------------------------------------------------- rotation calendar
 
-def rotation_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user over the fact calendar with the day's split slot: ``user_id, date_id, session_type``.
+def rotation_days(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Each user over the fact calendar with the day's split slot: ``user_id, date_id, session_type``, and the
+    columns ``keep`` of the user.
 
     The calendar bounds are scalar subqueries; each user row expands to its own days with
     ``sequence``, so no join pairs users with dates.
@@ -104,11 +108,11 @@ def rotation_days(spark: SparkSession, data_dir: str) -> DataFrame:
     span = fact_date_span(spark, data_dir)
     first, last = span.select("first_date").scalar(), span.select("last_date").scalar()
     rot = _map(ROTATIONS)
-    u = users(spark, data_dir).select("user_id", F.element_at(rot, F.col("preferred_split")).alias("_rot"))
+    u = users(spark, data_dir).select("user_id", F.element_at(rot, F.col("preferred_split")).alias("_rot"), *keep)
     u = spread_by(u.filter(F.col("_rot").isNotNull()), "user_id")
-    days = u.select("user_id", "_rot", F.posexplode(F.sequence(first, last)).alias("_day_index", "date_id"))
+    days = u.select("user_id", "_rot", *keep, F.posexplode(F.sequence(first, last)).alias("_day_index", "date_id"))
     slot = F.element_at("_rot", (F.pmod(F.col("_day_index"), F.size("_rot")) + 1).cast("int"))
-    return days.select("user_id", "date_id", slot.alias("session_type"))
+    return days.select("user_id", "date_id", slot.alias("session_type"), *keep)
 
 
 def rotation_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,14 +146,20 @@ FROM days d JOIN tg USING (session_type)
 """
 
 
-def training_day_sample(spark: SparkSession, data_dir: str, seed: int = 42, adherence: float = 1.0) -> DataFrame:
-    """Seeded Bernoulli choice of rotation days per user; p = training days per week / 7 * adherence."""
-    days = rotation_days(spark, data_dir)
-    phase = users(spark, data_dir).select("user_id", "goal_phase")
+def training_days(spark: SparkSession, data_dir: str, seed: int, adherence: float, keep: Sequence[str] = ()) -> DataFrame:
+    """The rotation days on which each user trains, with the columns ``keep`` of the user.
+
+    What a day needs of its user comes along from the start: a join would meet a year of days for each.
+    """
+    days = rotation_days(spark, data_dir, list(dict.fromkeys(["goal_phase", *keep]))).where("user_id is not null")
     p = F.element_at(_map(TRAIN_DAYS), F.col("goal_phase")) / 7.0 * F.lit(float(adherence))
-    d = days.join(phase, "user_id", "inner").withColumn("_p", p).filter(F.col("_p").isNotNull())
     u = seeded_uniform(seed, F.col("user_id"), F.date_format("date_id", "yyyy-MM-dd"))
-    return d.filter(u < F.col("_p")).select("user_id", "date_id", "session_type")
+    return bernoulli_sample(days, u, p).select("user_id", "date_id", "session_type", *keep)
+
+
+def training_day_sample(spark: SparkSession, data_dir: str, seed: int = 42, adherence: float = 1.0) -> DataFrame:
+    """Seeded Bernoulli choice of rotation days per user; p = training days per week / 7 * adherence."""
+    return training_days(spark, data_dir, seed, adherence)
 
 
 TRAINING_DAY_SAMPLE_SQL = _ROTATION_SQL + """
@@ -275,24 +285,29 @@ def weighted_pool(spark: SparkSession, data_dir: str) -> DataFrame:
         "session_type", "exercise_id", "weight")
 
 
-def pick_exercises(sessions: DataFrame, pool: DataFrame, keys: list[str], u: Column, k: int) -> DataFrame:
+def pick_exercises(sessions: DataFrame, pool: DataFrame, keys: list[str], seed: int, k: int) -> DataFrame:
     """The ``k`` exercises of each session's type with the smallest ``-ln(u) / weight``, as ``pick`` 1, 2, ...
 
-    ``keys`` identify a session; other columns of ``sessions`` stay. Nine session types hold all sessions, so
-    each type's pool is dealt to many tasks. All candidates of a session come up in one of them, which
-    keeps ``k`` before the shuffle: it carries ``k`` rows a session, not the whole pool.
+    ``keys`` identify a session; other columns of ``sessions`` stay. ``u`` is drawn from the seed, the keys and the
+    exercise. The pool, as small as the catalog, goes to every task. There each session is compared with all its
+    exercises, and only those that can be among its ``k`` become rows.
     """
-    candidates = join_spread(spread_by(sessions, keys[0]), pool, "session_type", keys[0])
-    keyed = candidates.withColumn("_key", weighted_sample_keys(u, F.col("weight")))
-    return smallest_k(keyed, keys, "_key", k, "pick", tiebreak=["exercise_id"]).drop("_key", "weight")
+    types: dict[str, list[tuple[int, float]]] = {}
+    for session_type, exercise_id, weight in pool.select("session_type", "exercise_id", "weight").collect():
+        types.setdefault(session_type, []).append((exercise_id, weight))
+    pools = {name: (np.array([x[0] for x in own], np.int64), np.array([x[1] for x in own])) for name, own in types.items()}
+    text = F.nullif(F.concat_ws(":", *[F.col(c).cast("string") for c in keys]), F.lit(""))
+    dealt = spread_by(sessions.withColumn("_session", text), *keys)
+    candidates = leading_candidates(dealt, "_session", "session_type", pools, seed, k, "exercise_id")
+    keyed = candidates.withColumn("_key", weighted_sample_keys(seeded_uniform(seed, "_session", "exercise_id"), F.col("weight")))
+    return smallest_k(keyed.drop("_session", "weight"), keys, "_key", k, "pick", tiebreak=["exercise_id"]).drop("_key")
 
 
 def weighted_exercise_sample(spark: SparkSession, data_dir: str, seed: int = 42, k: int = 5) -> DataFrame:
     """Seeded weighted choice of ``k`` distinct exercises per session from its type's pool
     (Efraimidis-Spirakis keys, smallest first)."""
     sessions = scan_table(spark, data_dir, "fact_workout_sessions").select("session_id", "session_type")
-    u = seeded_uniform(seed, F.col("session_id"), F.col("exercise_id"))
-    picked = pick_exercises(sessions, weighted_pool(spark, data_dir), ["session_id"], u, k)
+    picked = pick_exercises(sessions, weighted_pool(spark, data_dir), ["session_id"], seed, k)
     return picked.select("session_id", "exercise_id", F.col("pick").cast("int"))
 
 

@@ -14,7 +14,7 @@ from tessera.plans.calendar import fact_date_span
 from tessera.plans.catalogs import exercise_dimension, fill_median_calories
 from tessera.plans.nutrition import nutrition_targets
 from tessera.plans.simulation import (
-    PLANNED_GRAMS_BOUNDS, eligible_food_pool, pick_exercises, training_day_sample, users, weighted_pool)
+    PLANNED_GRAMS_BOUNDS, eligible_food_pool, pick_exercises, training_days, users, weighted_pool)
 
 LEAST_EXERCISES, MOST_EXERCISES = 4, 6
 CUT_PHASES = ["cut", "intense_cut"]
@@ -39,17 +39,15 @@ def build_workout_plan(spark: SparkSession, data_dir: str, seed: int = 42, adher
     A day has four to six exercises of its session type, drawn by weight without repetition. Each session keeps
     its best six before the shuffle, then as many as its own day asks for.
     """
-    day = F.date_format("date_id", "yyyy-MM-dd")
-    days = training_day_sample(spark, data_dir, seed, adherence)
-    picked = pick_exercises(days, weighted_pool(spark, data_dir), ["user_id", "date_id"],
-                            seeded_uniform(seed, "user_id", day, "exercise_id"), MOST_EXERCISES)
-    wanted = _between(seeded_uniform(seed, "user_id", day, F.lit("n")), LEAST_EXERCISES, MOST_EXERCISES)
+    known = ["goal_phase", "preferred_split", "start_weight_kg", "training_age_yrs"]
+    wanted = _between(seeded_uniform(seed, "user_id", F.date_format("date_id", "yyyy-MM-dd"), F.lit("n")), LEAST_EXERCISES, MOST_EXERCISES)
+    days = training_days(spark, data_dir, seed, adherence, known).withColumn("wanted", wanted)
+    picked = pick_exercises(days, weighted_pool(spark, data_dir), ["user_id", "date_id"], seed, MOST_EXERCISES)
     cutting = F.col("goal_phase").isin(CUT_PHASES)
     more = (F.col("preferred_split") == "BRO") & F.col("session_type").isin(LARGE_PART_DAYS)
     load = 35 * F.col("start_weight_kg") / 80 * (1 + 0.10 * F.col("training_age_yrs"))
-    people = users(spark, data_dir).select("user_id", "goal_phase", "preferred_split", "start_weight_kg", "training_age_yrs")
     names = exercise_dimension(spark, data_dir).select("exercise_id", "exercise_name")
-    return picked.where(F.col("pick") <= wanted).join(people, "user_id").join(names, "exercise_id").select(
+    return picked.where("pick <= wanted").join(F.broadcast(names), "exercise_id").select(
         "user_id", "date_id", "session_type", F.col("pick").cast("int"), "exercise_id", "exercise_name",
         (F.when(cutting, 3).otherwise(4) + F.when(more, 1).otherwise(0)).alias("sets"),
         F.when(cutting, 8).otherwise(6).alias("rep_low"), F.when(cutting, 14).otherwise(12).alias("rep_high"),
