@@ -4,9 +4,11 @@ All rows below are made up for the tests.
 """
 
 import datetime as dt
+import re
 
 import pytest
 
+from tessera.operators import relational
 from tessera.plans import layoffs as L
 from tessera.plans import nutrition as N
 from tessera.plans import progress as P
@@ -162,3 +164,13 @@ def test_empty_session_counts_one_row(spark, fitness_dir):
     vol = {r.session_date: r.volume for r in T.volume_trend(spark, fitness_dir).collect()}
     assert vol[D(2025, 1, 5)] == pytest.approx(10 * 50 + 8 * 55) and vol[D(2025, 1, 6)] is None
     assert vol[D(2025, 1, 4)] is None
+
+
+@pytest.mark.parametrize("report, key", [
+    (T.weekly_volume_by_muscle, "session_id"),
+])
+def test_rows_that_stay_in_memory_are_dealt_by_their_number(spark, fitness_dir, monkeypatch, report, key):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 0.1)
+    plan = report(spark, fitness_dir)._jdf.queryExecution().executedPlan().toString()
+    parts = [int(n) for n in re.findall(rf"Exchange hashpartitioning\({key}#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert parts and min(parts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
