@@ -170,6 +170,7 @@ def test_empty_session_counts_one_row(spark, fitness_dir):
     (T.weekly_volume_by_muscle, "session_id"),
     (T.top_exercises, "session_id"),
     (T.volume_by_muscle, "session_id"),
+    (N.item_nutrients, "meal_log_id"),
 ])
 def test_rows_that_stay_in_memory_are_dealt_by_their_number(spark, fitness_dir, monkeypatch, report, key):
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 0.1)
