@@ -13,6 +13,7 @@ from tessera.plans import layoffs as L
 from tessera.plans import nutrition as N
 from tessera.plans import progress as P
 from tessera.plans import training as T
+from tessera.plans.simulation import allocate_meal_budget
 
 D = dt.date
 
@@ -171,6 +172,7 @@ def test_empty_session_counts_one_row(spark, fitness_dir):
     (T.top_exercises, "session_id"),
     (T.volume_by_muscle, "session_id"),
     (N.item_nutrients, "meal_log_id"),
+    (allocate_meal_budget, "meal_log_id"),
 ])
 def test_rows_that_stay_in_memory_are_dealt_by_their_number(spark, fitness_dir, monkeypatch, report, key):
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 0.1)
