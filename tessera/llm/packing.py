@@ -235,9 +235,13 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def placed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Tokenize and pack ``docs``; ids give way to their checksum before rows are moved."""
+    """Tokenize and pack ``docs``; ids give way to their checksum before rows are moved.
+
+    The pieces are stored before they are packed: in one stage the two steps would keep two Python processes for every
+    core, and the executor would go on holding the memory of both.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = tokenize_documents(docs, path, capacity).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_sequences(pieces, capacity).select(
+    return pack_sequences(materialize(pieces, "token-pieces"), capacity).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

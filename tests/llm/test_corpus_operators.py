@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_boilerplate, drop_near_duplicates
-from tessera.llm import repeated_passages
+from tessera.llm import packing, repeated_passages
 from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.frequent_lines import LineIndex, drop_frequent_lines
 from tessera.llm.language import identify_languages
@@ -23,6 +23,7 @@ from tessera.llm.quality_rules import apply_quality_rules, binomial_tail
 from tessera.llm.repeated_passages import drop_repeated_passages
 from tessera.llm.sharding import assign_shards, permute
 from tessera.llm.site_quality import shrunken_rates, site_aware_quality, site_sums
+from tessera.sources.storage import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, component_id int"
 LABELS = "doc_id long, quality int"
@@ -195,6 +196,18 @@ def test_packing(docs, empty):
     assert pack_sequences(tokenize_documents(empty, path)).count() == 0
 
 
+def test_packing_needs_one_python_process_a_task(docs, monkeypatch):
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(packing, "materialize", stored)
+    assert packing.placed_pieces(docs).agg(F.count_distinct("doc_id")).first()[0] == 12
+    assert max(plan.count("MapInArrow") for plan in plans) == 1
+
+
 def test_languages(spark, empty):
     texts = [("the cat and the dog", "en"), ("der hund und die katze", "de")] * 20 + [("und die katze der hund", None), (None, "en"), ("12 3", "en")]
     docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id int, text string, lang string")
