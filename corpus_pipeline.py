@@ -11,21 +11,17 @@ from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.frequent_lines import drop_frequent_lines
-from tessera.llm.language import held_out, identify_languages
+from tessera.llm.language import held_out, keep_known_languages
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.packing import placed_pieces
+from tessera.operators.relational import without_ids
 from tessera.sources.storage import materialize
 from tessera.sources.tables import scan_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that read like none of the corpus languages; ``lang`` becomes the recognised language.
-
-    Rows with one id share their fate. The decisions are stored before they meet the texts, so that Spark can see
-    how few bytes they are and leave the texts where they lie.
-    """
-    known = identify_languages(docs, ~held_out()).where(~F.col("rejected")).groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred"))
-    return docs.join(materialize(known, "languages"), "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Drop documents that read like none of the corpus languages; ``lang`` becomes the recognised language."""
+    return keep_known_languages(docs, ~held_out())
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,14 +35,14 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    kept = materialize(near_duplicates(docs).where("kept").select("doc_id"), "distinct-documents")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    copies = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id")
+    return without_ids(docs.where("doc_id is not null"), materialize(copies, "near-copies"), "doc_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that hold most of a benchmark item."""
     leaks = benchmark_matches(docs, scan_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(materialize(leaks, "benchmark-leaks"), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, materialize(leaks, "benchmark-leaks"), "doc_id")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -154,21 +154,59 @@ def identify_languages(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     true for ``und`` and for texts that read like none of the languages. That limit is calibrated on the
     learning rows, by language and text length: their median plus ``spread`` interquartile ranges (of 0.15 bits at least).
     """
+    scored, _, limits = _scores_and_limits(docs, learn, id_col, text_col, lang_col, spread)
+    lead = F.least("margin", F.col("margin") * 100 / F.col("symbols"))
+    return scored.join(F.broadcast(limits), ["lang", "length_class"], "left").select(
+        "doc_id", F.col("lang").alias("lang_pred"),
+        F.coalesce(1 / (1 + F.pow(F.lit(2.0), -lead)), F.lit(0.0)).alias("score"), "bits", (~_accepted()).alias("rejected"))
+
+
+def _length_class() -> Column:
+    return F.floor(F.log2(F.col("symbols") + 1)).alias("length_class")
+
+
+def _accepted() -> Column:
+    """Whether a text reads like its language, from ``bits`` and ``limit``; languages without a limit take every text."""
+    return F.coalesce(F.col("bits") <= F.col("limit"), F.col("bits").isNotNull())
+
+
+def _scores_and_limits(docs: DataFrame, learn: Column, id_col: str, text_col: str, lang_col: str, spread: float):
+    """The stored scores of all texts, the function that gave them, and the most bits by language and length."""
     learning = docs.where(learn & docs[lang_col].isNotNull())
     models = train(learning.select(docs[lang_col].alias("lang"), F.coalesce(docs[text_col], F.lit("")).alias("text")))
     score = score_language(models)
     rows = docs.select(docs[id_col].alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                        docs[text_col].alias("text"))
     scored = materialize(rows.select("doc_id", "learn", score("text").alias("s")).select("doc_id", "learn", "s.*")
-                         .withColumn("length_class", F.floor(F.log2(F.col("symbols") + 1))), "language-scores")
+                         .select("*", _length_class()), "language-scores")
     limits = scored.where("learn and lang <> 'und'").groupBy("lang", "length_class").agg(
         F.percentile_approx("bits", [0.25, 0.5, 0.75], 1000).alias("q")).select(
         "lang", "length_class", (F.col("q")[1] + spread * F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(0.15))).alias("limit"))
-    lead = F.least("margin", F.col("margin") * 100 / F.col("symbols"))
-    return scored.join(F.broadcast(limits), ["lang", "length_class"], "left").select(
-        "doc_id", F.col("lang").alias("lang_pred"),
-        F.coalesce(1 / (1 + F.pow(F.lit(2.0), -lead)), F.lit(0.0)).alias("score"), "bits",
-        (F.col("bits").isNull() | F.coalesce(F.col("bits") > F.col("limit"), F.lit(False))).alias("rejected"))
+    return scored, score, limits
+
+
+def keep_known_languages(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
+                         lang_col: str = "lang", spread: float = 8.0) -> DataFrame:
+    """The rows of ``docs`` that ``identify_languages`` does not reject, with the recognised language in ``lang_col``.
+
+    Rows with one id share their fate: all stay if one does, under the first of their languages. Rows without id go.
+    Each text is scored a second time where it lies, once the limits are known: that takes less than to move all texts
+    to their stored scores.
+    """
+    scored, score, limits = _scores_and_limits(docs, learn, id_col, text_col, lang_col, spread)
+    limits = F.broadcast(materialize(limits, "language-limits"))
+    known = F.when(_accepted(), F.col("lang"))
+    # Only ids whose rows were judged differently need to be looked up.
+    mixed = materialize(scored.join(limits, ["lang", "length_class"], "left").select("doc_id", known.alias("known")).groupBy("doc_id").agg(
+        F.min("known").alias("shared"), F.max("known").alias("last"), F.count("known").alias("n"), F.count(F.lit(1)).alias("rows")).where(
+        "shared <> last or n between 1 and rows - 1").select("doc_id", "shared"), "languages-of-repeated-ids")
+    rows = docs.where(docs[id_col].isNotNull()).select(F.struct(*docs.columns).alias("row"), score(docs[text_col]).alias("s")).select(
+        "row", "s.*").select("*", _length_class()).join(limits, ["lang", "length_class"], "left").select("row", known.alias("known"))
+    if not mixed.isEmpty():
+        rows = rows.join(mixed, F.col(f"row.{id_col}") == mixed["doc_id"], "left").select(
+            "row", F.coalesce("shared", "known").alias("known"))
+    return rows.where("known is not null").select(
+        *[F.col("known").alias(c) if c == lang_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.documents import id_and_text, shingle_set, text_slices, word_hashes
+from tessera.operators.relational import may_be_among
 from tessera.sources.storage import materialize
 from tessera.sources.tables import scan_table
 
@@ -203,12 +204,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     firsts = materialize(sets.select("digest", "first.*"), "distinct-sets")
     likely = materialize(recurring(firsts), "recurring-sets")
     pairs = materialize(typical_partners(tree_keys(likely)), "candidate-pairs")
-    # Stored, so that Spark sees how few bytes the ids are and leaves the texts where they lie.
     wanted = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "wanted-ids")
-    whole = materialize(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), words), "shingle-sets")
+    # A few sets more than wanted are made, so that no text has to be moved; the joins below drop them.
+    whole = materialize(shingle_sets(may_be_among(docs, wanted, "doc_id")[0], words), "shingle-sets")
     components = connected_components(confirmed(pairs, whole, percent).select("a", "b"))
-    grouped = whole.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
+    members = wanted.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    grouped = whole.join(materialize(members, "grouped-ids"), "doc_id")
     rare = materialize(rare_shingles(grouped, percent), "rare-shingles")
     between = confirmed(materialize(partners_across_groups(rare, percent), "partners"), whole, percent)
     merged = connected_components(between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))

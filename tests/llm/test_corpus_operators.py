@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_boilerplate, drop_near_duplicates
+from corpus_pipeline import drop_boilerplate, drop_near_duplicates, keep_languages
 from tessera.llm import packing, repeated_passages
 from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.frequent_lines import LineIndex, drop_frequent_lines
@@ -125,6 +125,39 @@ def test_one_of_many_whole_copies_stays(spark):
     assert {(r.doc_id, r.text) for r in kept} == {(0, copy), (12, words(60, 3))}
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins treat every table as too large for a broadcast, as they do over a large corpus."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_texts_stay_in_place_when_near_copies_go(spark, no_small_tables):
+    texts = [words(40, i % 180) for i in range(200)]
+    docs = materialize(spark.createDataFrame([*enumerate(texts)][::-1], "doc_id long, text string").coalesce(1), "texts")
+    kept = [r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept) == list(range(180))
+    assert kept[:150] == sorted(kept[:150], reverse=True)  # a join of all texts would have dealt them out anew
+
+
+def test_texts_stay_in_place_when_languages_are_told(spark, no_small_tables):
+    texts = [("the cat and the dog", "en"), ("der hund und die katze", "de")] * 50 + [("die katze und der hund", None), ("12 3", "en"), (None, "de")]
+    rows = [(102 - i, *t) for i, t in enumerate(texts)]
+    docs = materialize(spark.createDataFrame(rows + [(None, *texts[0])], "doc_id long, text string, lang string").coalesce(1), "texts")
+    assert [tuple(r) for r in keep_languages(spark, docs, "").collect()] == [*rows[:100], (2, texts[100][0], "de")]
+
+
+def test_rows_with_one_id_share_their_language(spark):
+    texts = [("the cat and the dog", "en"), ("der hund und die katze", "de")] * 20
+    rows = [(i, *t) for i, t in enumerate(texts)] + [(0, texts[1][0], "de"), (1, None, "de"), (50, None, "en")]
+    got = keep_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert sorted((r.lang, r.text or "") for r in got if r.doc_id in (0, 1, 50)) == [
+        ("de", ""), ("de", texts[1][0]), ("de", texts[1][0]), ("de", texts[0][0])]
+
+
 def test_line_index_finds_members_only():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 5000, dtype=np.uint64))
     index = LineIndex.build(keys, keys ^ np.uint64(5), np.arange(len(keys)) + 1)

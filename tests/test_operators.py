@@ -12,6 +12,7 @@ from tessera.operators import predicates as P
 from tessera.operators.cleaning import (conform_schema, delete_where, duplicate_groups, impute_from_peers,
                                         remove_duplicates, update_where)
 from tessera.operators.ids import assign_ids
+from tessera.operators.relational import may_be_among, without_ids
 from tessera.operators.windows import bucketed_running_total, ranks_by_value, trailing_window
 from tessera.sources import tables as T
 
@@ -160,3 +161,15 @@ def test_balance_step_and_output_clamps(spark):
     out = [r.w for r in bounded_balance(df, ["k"], "o", "s", "d", None, None, "w", step_bounds=(-0.7, 0.7),
                                         output_bounds=(None, 51.5)).orderBy("o").collect()]
     assert out == pytest.approx([50.7, 51.4, 50.9, 51.5])
+
+
+@pytest.mark.parametrize("kind", ["long", "int", "string"])
+def test_rows_without_ids(spark, kind):
+    rows = spark.range(20_000).select(F.when(F.col("id") != 7, F.col("id")).cast(kind).alias("key"), F.lit("x").alias("wide"))
+    ids = spark.range(0, 20_000, 20).select(F.col("id").cast("string" if kind == "string" else "long").alias("key"))
+    maybe, other = may_be_among(rows, ids, "key")
+    assert maybe.join(ids, "key", "left_semi").count() == 1000 and maybe.count() < 2000
+    assert maybe.count() + other.count() == 20_000
+    left = [r.key for r in without_ids(rows, ids, "key").collect()]
+    assert len(left) == 19_000 and None in left and not any(int(k) % 20 == 0 for k in left if k is not None)
+    assert without_ids(rows, ids.limit(0), "key").count() == 20_000
