@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.documents import id_and_text, shingle_set, text_slices, word_hashes
+from tessera.llm.documents import id_and_text, memory_returned, shingle_set, text_slices, word_hashes
 from tessera.operators.relational import may_be_among
 from tessera.sources.storage import materialize
 from tessera.sources.tables import scan_table
 
 TREES = 24
 DEPTH = 4
-PROBE_TREES = 12
 
 _factors = (np.random.default_rng(7).integers(0, 2**31, TREES * DEPTH, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
 
@@ -38,7 +38,7 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
+        for whole in memory_returned(batches):
             for first in range(0, whole.num_rows, 2000):
                 batch = whole.slice(first, 2000)
                 sizes, digests, minima = [], [], []
@@ -133,19 +133,42 @@ def partners_across_groups(rows: DataFrame, percent: int) -> DataFrame:
         F.col("x.id").alias("a"), F.col("x.group").alias("group_a"), F.col("y.id").alias("b"), F.col("y.group").alias("group_b"))
 
 
-def recurring(sets: DataFrame) -> DataFrame:
-    """Documents that may have a partner, with how ``typical`` each is, from ``doc_id`` and ``minima``.
+def minhashes(every: int = 1) -> Column:
+    """The single minhashes of the packed column ``minima``, or each ``every``-th; 4 leaves the leading one of each tree."""
+    low, high = "cast(shiftright(shiftleft(x, 32), 32) as int)", "cast(shiftright(x, 32) as int)"
+    return F.expr(f"filter(flatten(transform(minima, x -> array({low}, {high}))), (x, i) -> i % {every} = 0)")
 
-    A document none of whose first 12 leading minhashes occurs elsewhere has no partner and goes no
-    further (at a similarity of 0.75 that would miss one link in 10 million). How often they occur also
+
+def fewest_common(n: int, percent: int) -> int:
+    """How many of ``n`` minhashes two sets with ``percent`` percent in common share, but for one pair in 10 million."""
+    missed, common = 0.0, 0
+    while common < n:
+        missed += math.comb(n, common) * (percent / 100) ** common * (1 - percent / 100) ** (n - common)
+        if missed > 1e-7:
+            break
+        common += 1
+    return max(common, 1)
+
+
+def recurring(sets: DataFrame, elsewhere: Column, fewest: int) -> DataFrame:
+    """Documents that may have a partner, with how ``typical`` each is, from ``doc_id`` and ``minhashes``.
+
+    ``elsewhere`` is an aggregate over the rows of ``sets`` with one minhash in common: whether it counts as shared. A document
+    with less than ``fewest`` such minhashes has no partner and goes no further. How often they occur also
     tells how typical a document is of its surroundings: an original more than its edited copies.
     """
-    tree = F.explode(F.sequence(F.lit(0), F.lit(PROBE_TREES - 1))).alias("tree")
-    leading = sets.select("doc_id", "minima", tree).select(
-        "doc_id", "tree", F.element_at("minima", F.col("tree") * 2 + 1).bitwiseAND(F.lit(0xFFFFFFFF)).alias("value"))
-    shared = leading.groupBy("tree", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    typical = leading.join(shared, ["tree", "value"]).groupBy("doc_id").agg(F.sum(F.log2("n")).alias("typical"))
-    return sets.select("doc_id", "minima").join(typical, "doc_id")
+    places = sets.select(*[c for c in sets.columns if c != "minhashes"], F.posexplode("minhashes").alias("at", "value")).withColumn(
+        "place", F.col("at") * F.lit(2**32) + F.col("value")).drop("at", "value")
+    shared = places.groupBy("place").agg(F.count(F.lit(1)).alias("n"), elsewhere.alias("elsewhere")).where("elsewhere").select("place", "n")
+    return places.select("doc_id", "place").join(shared, "place").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("common"), F.sum(F.log2("n")).alias("typical")).where(F.col("common") >= fewest).drop("common")
+
+
+def alike(pairs: DataFrame, sets: DataFrame, fewest: int) -> DataFrame:
+    """The ``pairs`` of ids ``a`` and ``b`` that have at least ``fewest`` minhashes in common."""
+    known = sets.select("doc_id", minhashes().alias("minhashes"))
+    common = F.size(F.expr("filter(zip_with(of_a, of_b, (x, y) -> x = y), same -> same)"))
+    return pairs.join(known.toDF("a", "of_a"), "a").join(known.toDF("b", "of_b"), "b").where(common >= fewest).select(pairs.columns)
 
 
 def tree_keys(sets: DataFrame) -> DataFrame:
@@ -161,7 +184,7 @@ def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
+        for whole in memory_returned(batches):
             for first in range(0, whole.num_rows, 500):
                 batch = whole.slice(first, 500)
                 sets = [x.view(np.int64) for x in _sets(batch, words)]
@@ -174,12 +197,11 @@ def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` of ids ``a`` and ``b`` whose whole sets are similar enough."""
-    sizes = whole.select("doc_id", F.size("shingles"))
+    """The ``pairs`` of ids ``a`` and ``b`` whose whole sets are similar enough; only sets in a pair are moved."""
+    ids = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "paired-ids")
+    paired = may_be_among(whole, ids, "doc_id")[0]
     common, n_a, n_b = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b")
-    near = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b").where(
-        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select(pairs.columns)
-    return near.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b").where(
+    return pairs.join(paired.toDF("a", "set_a"), "a").join(paired.toDF("b", "set_b"), "b").where(
         100 * common >= percent * (n_a + n_b - common)).select(pairs.columns)
 
 
@@ -194,24 +216,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
 
     Equal sets collapse to their smallest id before anything is compared. Each document is first compared
     with the most typical ones around it, then with all of other groups that share one of its rarest shingles,
-    which leaves out no link. Texts are read again only for documents with a candidate partner: see
-    ``recurring`` for the chance, one in ten million at the threshold, to miss one.
+    which leaves out no link. Whole sets are large, so minhashes tell beforehand which documents and pairs can be
+    similar enough: see ``fewest_common`` for the chance, one in ten million at the threshold, to miss one.
     """
     docs = id_and_text(docs, id_col, text_col)
+    some, all_ = fewest_common(TREES, percent), fewest_common(TREES * DEPTH, percent)
     signed = materialize(signatures(docs, words), "signatures")
     sets = signed.where("digest is not null").groupBy("digest").agg(
-        F.min(F.struct("doc_id", "minima", "n_shingles")).alias("first"))
+        F.min(F.struct("doc_id", minhashes(DEPTH).alias("minhashes"))).alias("first"))
     firsts = materialize(sets.select("digest", "first.*"), "distinct-sets")
-    likely = materialize(recurring(firsts), "recurring-sets")
+    typical = materialize(recurring(firsts.select("doc_id", "minhashes"), F.count(F.lit(1)) > 1, some), "recurring-ids")
+    likely = materialize(may_be_among(signed.where("digest is not null").select("doc_id", "minima"), typical, "doc_id")[0].join(
+        typical, "doc_id"), "recurring-sets")
     pairs = materialize(typical_partners(tree_keys(likely)), "candidate-pairs")
     wanted = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "wanted-ids")
     # A few sets more than wanted are made, so that no text has to be moved; the joins below drop them.
     whole = materialize(shingle_sets(may_be_among(docs, wanted, "doc_id")[0], words), "shingle-sets")
-    components = connected_components(confirmed(pairs, whole, percent).select("a", "b"))
-    members = wanted.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    grouped = whole.join(materialize(members, "grouped-ids"), "doc_id")
-    rare = materialize(rare_shingles(grouped, percent), "rare-shingles")
+    components = connected_components(confirmed(materialize(alike(pairs, likely, all_), "alike-pairs"), whole, percent).select("a", "b"))
+    members = materialize(wanted.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component")), "grouped-ids")
+    apart = recurring(likely.select("doc_id", minhashes().alias("minhashes")).join(members, "doc_id"),
+                      F.min("component") < F.max("component"), all_).select("doc_id")
+    apart = materialize(members.join(apart, "doc_id"), "ids-between-groups")
+    rare = materialize(rare_shingles(may_be_among(whole, apart, "doc_id")[0].join(apart, "doc_id"), percent), "rare-shingles")
     between = confirmed(materialize(partners_across_groups(rare, percent), "partners"), whole, percent)
     merged = connected_components(between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
     groups = firsts.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left").select(

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_boilerplate, drop_near_duplicates, keep_languages
+from tessera.llm import near_duplicates as near_duplicates_module
 from tessera.llm import packing, repeated_passages
 from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.frequent_lines import LineIndex, drop_frequent_lines
@@ -108,6 +109,21 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert [r.component_id for r in sorted(got)] == group
 
 
+def test_texts_with_little_in_common_go_no_further(spark, monkeypatch):
+    stored = {}
+
+    def counted(df, name):
+        out = materialize(df, name)
+        stored[name] = out.count()
+        return out
+
+    monkeypatch.setattr(near_duplicates_module, "materialize", counted)
+    texts = [words(90, 500 + i) + " " + words(15, 1) for i in range(40)]  # a tenth of each text is common to all
+    docs = spark.createDataFrame([*enumerate(texts + [texts[0] + " end"])], "doc_id long, text string")
+    assert [r.doc_id for r in near_duplicates(docs).where("not kept").collect()] == [40]
+    assert 2 <= stored["recurring-sets"] < 15
+
+
 def test_frequent_lines(docs, empty):
     got = {r.doc_id: r for r in drop_frequent_lines(docs, 2).collect()}
     assert got[7].text == words(40, 3) and got[8].text == words(40, 4)
