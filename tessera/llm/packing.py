@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.documents import id_and_text
+from tessera.llm.documents import id_and_text, memory_returned
 from tessera.sources.storage import materialize
 from tessera.sources.tables import scan_table
 
@@ -30,8 +30,9 @@ _CLOSING_MARK = re.compile(r"[.,;:!?](?<=[^\W_].)(?= )")
 class WordTokenizer:
     """Ids of whole texts by a tokenizer that drops white space, ignores case and never looks across words.
 
-    Each distinct word is encoded once and kept while it is in use: when the words held exceed
-    ``CACHED_BYTES``, they make way for a new generation, which takes over those still met.
+    Each distinct word is encoded once and kept while it is in use: when the words held exceed half of
+    ``CACHED_BYTES``, they make way for a new generation, which takes over those still met. Both together
+    stay within that limit, but for the words of the texts that end a generation.
     """
 
     def __init__(self, path: str):
@@ -51,7 +52,7 @@ class WordTokenizer:
         words = self._split(text)
         new = set(words).difference(self.words)
         if new:
-            if self.held > CACHED_BYTES:
+            if self.held > CACHED_BYTES // 2:
                 self.words, self.older, self.held = {"": b""}, self.words, 0
                 new = {*words} - {""}
             self._learn(new)
@@ -106,7 +107,7 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 204
         if tokenizer_path not in _tokenizers:
             _tokenizers[tokenizer_path] = WordTokenizer(tokenizer_path)
         encode, step = _tokenizers[tokenizer_path].encode, 4 * capacity
-        for whole in batches:
+        for whole in memory_returned(batches):
             for first in range(0, whole.num_rows, 500):
                 batch = whole.slice(first, 500)
                 rows, pieces = [], []

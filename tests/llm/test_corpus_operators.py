@@ -245,6 +245,15 @@ def test_packing(docs, empty):
     assert pack_sequences(tokenize_documents(empty, path)).count() == 0
 
 
+def test_known_words_stay_within_their_limit(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_BYTES", 40_000)
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for i in range(100):
+        tokenizer.encode(" ".join(f"w{i}x{j}" for j in range(10)))
+        held = {**tokenizer.older, **tokenizer.words}
+        assert sum(len(w) + len(ids) + packing.ENTRY_BYTES for w, ids in held.items()) < 46_000
+
+
 def test_packing_needs_one_python_process_a_task(docs, monkeypatch):
     plans = []
 
